@@ -1,11 +1,12 @@
 """Column expressions shared by the jobs; all evaluate inside the JVM."""
 
-from tiercast.functions.dates import parse_strict_date, date_problem
+from tiercast.functions.dates import date_problem, parse_strict_date, strict_date_sql
 from tiercast.functions.emails import EMAIL_PATTERN, email_is_valid, register_email_check
 from tiercast.functions.measures import MARKUP_RATE, marked_up
 
 __all__ = [
     "parse_strict_date",
+    "strict_date_sql",
     "date_problem",
     "EMAIL_PATTERN",
     "email_is_valid",

@@ -30,6 +30,12 @@ def parse_strict_date(c, fmt: str = US_DATE_FORMAT, shape: str = US_DATE_SHAPE)
     return F.when(c.rlike(shape), F.try_to_date(c, fmt))
 
 
+def strict_date_sql(column: str = "date", fmt: str = US_DATE_FORMAT, shape: str = US_DATE_SHAPE) -> str:
+    """SQL text of the strict parse, for rules written as SQL strings."""
+    pattern = shape.replace("\\", "\\\\")
+    return f"CASE WHEN {column} RLIKE '{pattern}' THEN try_to_date({column}, '{fmt}') END"
+
+
 def date_problem(c, fmt: str = US_DATE_FORMAT, shape: str = US_DATE_SHAPE) -> Column:
     """Why a date string does not parse: 'missing' (null or empty),
     'malformed' (anything else that fails), or null when it parses."""

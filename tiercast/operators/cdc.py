@@ -269,7 +269,7 @@ def scd2_splice_batch(
         relevant = valid
     else:
         relevant = distinct_changes(
-            logged_changes.join(touched, on=keys, how="left_semi").unionByName(valid)
+            logged_changes.join(touched, on=keys, how="left_semi").select(*valid.columns).unionByName(valid)
         )
     rewindowed = versions(relevant, spec)
     if history is None:

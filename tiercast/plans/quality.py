@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiercast import storage
-from tiercast.functions import parse_strict_date, register_email_check
+from tiercast.functions import register_email_check, strict_date_sql
 from tiercast.operators.quality import (
     QualityViolation,
     Rule,
@@ -49,7 +49,7 @@ def expect_drop_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 LOAD_RULES = [
     Rule("valid_id", "customer_id IS NOT NULL", "warn"),
     Rule("positive_revenue", "revenue > 0", "drop"),
-    Rule("valid_date", parse_strict_date("date").isNotNull(), "drop"),
+    Rule("valid_date", f"{strict_date_sql('date')} IS NOT NULL", "drop"),
 ]
 
 

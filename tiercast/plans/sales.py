@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast import storage
-from tiercast.functions import date_problem, marked_up, parse_strict_date
+from tiercast.functions import date_problem, marked_up, parse_strict_date, strict_date_sql
 from tiercast.operators.joins import join_dimension
 from tiercast.operators.latest import latest_per_key
 from tiercast.operators.quality import Rule, keep_passing, rule_counts, with_rule_flags
@@ -191,7 +191,7 @@ def daily_totals_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame
 
 CLEAN_RULES = [
     Rule("positive_revenue", "revenue > 0", "drop"),
-    Rule("valid_date", parse_strict_date("date").isNotNull(), "drop"),
+    Rule("valid_date", f"{strict_date_sql('date')} IS NOT NULL", "drop"),
 ]
 
 

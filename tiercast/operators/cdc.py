@@ -34,6 +34,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tiercast.operators.latest import latest_per_key
 from tiercast.operators.sequence import next_in_sequence
@@ -52,6 +53,9 @@ class ChangeSpec:
     delete_when     SQL predicate marking a delete (or removal) row
     except_columns  columns left out of the published tables
     arrival         column numbering arrival batches, used by the drop policy
+    identity        columns identifying a change (e.g. a change id); rows
+                    equal in them are copies of one change.  When unset,
+                    only rows equal in every column are copies.
     """
 
     keys: tuple[str, ...]
@@ -59,6 +63,7 @@ class ChangeSpec:
     delete_when: str | None = None
     except_columns: tuple[str, ...] = field(default_factory=tuple)
     arrival: str | None = None
+    identity: tuple[str, ...] | None = None
 
     def seq(self) -> Column:
         return F.struct(*[F.col(c) for c in self.sequence])
@@ -86,13 +91,44 @@ def split_rejected(changes: DataFrame, spec: ChangeSpec) -> tuple[DataFrame, Dat
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
-    """Identical rows count once (grouping works for array and struct
-    columns too)."""
-    return changes.dropDuplicates()
+    """Identical rows count once.
 
+    Arrays and structs group directly.  Map columns cannot be grouped, so
+    they are compared through their entries sorted by key.
+    """
+    maps = [f.name for f in changes.schema.fields if isinstance(f.dataType, T.MapType)]
+    if not maps:
+        return changes.dropDuplicates()
+    plain = [c for c in changes.columns if c not in maps]
+    grouped = changes.groupBy(
+        *plain, *[F.array_sort(F.map_entries(F.col(m))).alias(f"__entries_{m}") for m in maps]
+    ).agg(*[F.first(m).alias(m) for m in maps])
+    return grouped.select(*changes.columns)
+
+
+def collapse_copies(changes: DataFrame, spec: ChangeSpec, per_arrival: bool = False) -> DataFrame:
+    """One row per change.
+
+    With ``spec.identity`` copies are rows equal in those columns; the copy
+    that arrived first is kept, unless ``per_arrival``, where copies only
+    collapse within one arrival batch (a redelivery in a later batch is then
+    a change of its own, which the drop policy discards as replayed).
+    Without an identity, rows equal in every column collapse.
+    """
+    if spec.identity is None:
+        return distinct_changes(changes)
+    group = list(spec.identity)
+    if spec.arrival is not None and per_arrival:
+        group.append(spec.arrival)
+    if spec.arrival is None or per_arrival:
+        return changes.dropDuplicates(group)
+    first = F.min_by(F.struct(*[F.col(c) for c in changes.columns]), F.col(spec.arrival))
+    return changes.groupBy(*group).agg(first.alias("__row")).select("__row.*")
 
-def applicable_changes(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
-    return distinct_changes(split_rejected(changes, spec)[0])
+
+def applicable_changes(changes: DataFrame, spec: ChangeSpec, per_arrival: bool = False) -> DataFrame:
+    """Changes that can be applied: no null key or sequence, copies collapsed."""
+    return collapse_copies(split_rejected(changes, spec)[0], spec, per_arrival)
 
 
 # ---------------------------------------------------------------------- type 1
@@ -199,7 +235,7 @@ def versions(ordered_changes: DataFrame, spec: ChangeSpec) -> DataFrame:
 def scd2_in_arrival_order(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     """Type 2 history of a whole feed under the drop policy, batches taken
     in ``spec.arrival`` order."""
-    return versions(accept_in_arrival_order(applicable_changes(changes, spec), spec), spec)
+    return versions(accept_in_arrival_order(applicable_changes(changes, spec, per_arrival=True), spec), spec)
 
 
 def scd2_spliced(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
@@ -213,7 +249,8 @@ class Scd2Step:
 
     closed: DataFrame  # versions closed for good in this batch (append to history)
     open: DataFrame  # the complete new set of open versions (replaces the old set)
-    key_state: DataFrame  # new per-key greatest sequence (replaces the old one)
+    key_state: DataFrame  # new per-key greatest sequence, deletes included (replaces the old one)
+    accepted: DataFrame  # the batch's accepted changes, shared by the three above
 
 
 def scd2_apply_batch(
@@ -228,7 +265,17 @@ def scd2_apply_batch(
     is closed at the first accepted change, and the batch's own versions are
     windowed in sequence order.
     """
-    valid = applicable_changes(batch, spec)
+    valid = applicable_changes(batch, spec, per_arrival=True)
+    return scd2_apply_changes(open_versions, key_state, valid, spec)
+
+
+def scd2_apply_changes(
+    open_versions: DataFrame | None,
+    key_state: DataFrame | None,
+    valid: DataFrame,
+    spec: ChangeSpec,
+) -> Scd2Step:
+    """``scd2_apply_batch`` for a batch that is already applicable."""
     accepted = accept_in_arrival_order(valid, spec, key_state)
     new_versions = versions(accepted, spec)
     first = accepted.groupBy(*spec.keys).agg(F.min(spec.seq()).alias("__first"))
@@ -246,7 +293,18 @@ def scd2_apply_batch(
         closed = just_closed.unionByName(closed)
         still_open = open_versions.join(first, on=list(spec.keys), how="left_anti").select(*new_versions.columns)
         opened = still_open.unionByName(opened)
-    return Scd2Step(closed=closed, open=opened, key_state=merge_current_state(key_state, valid, spec))
+    return Scd2Step(closed=closed, open=opened, key_state=merge_key_sequences(key_state, valid, spec), accepted=accepted)
+
+
+def merge_key_sequences(stored: DataFrame | None, changes: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """Greatest sequence per key (``keys..., __seq``) over stored state and
+    applicable ``changes``; a partial aggregate, so hot keys stay cheap."""
+    keys = list(spec.keys)
+    new = changes.groupBy(*keys).agg(F.max(spec.seq()).alias(SEQ))
+    if stored is None:
+        return new
+    both = stored.select(*keys, SEQ).unionByName(new)
+    return both.groupBy(*keys).agg(F.max(SEQ).alias(SEQ))
 
 
 def scd2_splice_batch(
@@ -268,8 +326,8 @@ def scd2_splice_batch(
     if logged_changes is None:
         relevant = valid
     else:
-        relevant = distinct_changes(
-            logged_changes.join(touched, on=keys, how="left_semi").select(*valid.columns).unionByName(valid)
+        relevant = collapse_copies(
+            logged_changes.join(touched, on=keys, how="left_semi").select(*valid.columns).unionByName(valid), spec
         )
     rewindowed = versions(relevant, spec)
     if history is None:
@@ -311,6 +369,7 @@ __all__ = [
     "split_rejected",
     "distinct_changes",
     "applicable_changes",
+    "collapse_copies",
     "current_state",
     "merge_current_state",
     "current_view",
@@ -323,6 +382,8 @@ __all__ = [
     "scd2_spliced",
     "Scd2Step",
     "scd2_apply_batch",
+    "scd2_apply_changes",
+    "merge_key_sequences",
     "scd2_splice_batch",
     "upsert_latest",
     "latest_by_arrival",

@@ -61,7 +61,9 @@ def next_in_sequence(
         "__next_local",
         F.lead(F.struct(F.col(value).alias("v"))).over(Window.partitionBy(*keys, _BUCKET).orderBy(*order)),
     )
-    firsts = base.groupBy(*keys, _BUCKET).agg(
+    # Taken from the windowed rows, which are already partitioned by
+    # (key, bucket), so this summary adds no shuffle of the rows.
+    firsts = local.groupBy(*keys, _BUCKET).agg(
         F.min_by(F.struct(F.col(value).alias("v")), F.struct(*order)).alias("__first")
     )
     following = firsts.select(
@@ -91,7 +93,7 @@ def max_before(
     order = [F.col(c) for c in order_by]
     w_local = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = base.withColumn("__max_local", F.max("__val").over(w_local))
-    per_bucket = base.groupBy(*keys, _BUCKET).agg(F.max("__val").alias("__bmax"))
+    per_bucket = local.groupBy(*keys, _BUCKET).agg(F.max("__val").alias("__bmax"))
     w_buckets = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     earlier = per_bucket.select(*keys, _BUCKET, F.max("__bmax").over(w_buckets).alias("__max_earlier"))
     joined = local.join(earlier, on=[*keys, _BUCKET], how="left")

@@ -33,6 +33,7 @@ PRODUCTS = cdc.ChangeSpec(
     delete_when="op = 'delete'",
     except_columns=("updated_at",),
     arrival="load_no",
+    identity=("change_id",),
 )
 
 STORE_PRICES = cdc.ChangeSpec(
@@ -41,6 +42,7 @@ STORE_PRICES = cdc.ChangeSpec(
     delete_when="change_kind = 'remove'",
     except_columns=("version",),
     arrival="load_no",
+    identity=("change_id",),
 )
 
 
@@ -94,7 +96,7 @@ def price_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_late_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Changes the drop policy discards, with the load they arrived in and
     the ``updated_at`` of the greatest earlier sequence of their product."""
-    changes = cdc.applicable_changes(read_table(spark, source_dir, "product_changes"), PRODUCTS)
+    changes = cdc.applicable_changes(read_table(spark, source_dir, "product_changes"), PRODUCTS, per_arrival=True)
     late = cdc.late_changes(changes, PRODUCTS)
     return late.select(
         "change_id",

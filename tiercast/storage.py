@@ -76,17 +76,26 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers under ``table_dir`` whose write has committed."""
-    out = []
-    for name in list_children(spark, table_dir):
-        m = _VERSION_DIR.match(name)
-        if m and exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            out.append(int(m.group(1)))
-    return sorted(out)
+    found = sorted(
+        (int(m.group(1)) for m in map(_VERSION_DIR.match, list_children(spark, table_dir)) if m), reverse=True
+    )
+    return sorted(v for v in found if exists(spark, f"{table_dir}/v={v}/_SUCCESS"))
+
+
+def newest_complete(spark: SparkSession, table_dir: str, bound: int | None = None) -> int | None:
+    """Highest committed version (not above ``bound``), checking markers
+    from the newest down so the usual case costs one look-up."""
+    found = sorted(
+        (int(m.group(1)) for m in map(_VERSION_DIR.match, list_children(spark, table_dir)) if m), reverse=True
+    )
+    for v in found:
+        if (bound is None or v <= bound) and exists(spark, f"{table_dir}/v={v}/_SUCCESS"):
+            return v
+    return None
 
 
 def current_version(spark: SparkSession, table_dir: str) -> int | None:
-    versions = complete_versions(spark, table_dir)
-    return versions[-1] if versions else None
+    return newest_complete(spark, table_dir)
 
 
 def version_path(table_dir: str, version: int) -> str:
@@ -125,8 +134,7 @@ def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame
 
 def latest_version_at_most(spark: SparkSession, table_dir: str, bound: int) -> int | None:
     """Newest complete version whose number does not exceed ``bound``."""
-    versions = [v for v in complete_versions(spark, table_dir) if v <= bound]
-    return versions[-1] if versions else None
+    return newest_complete(spark, table_dir, bound)
 
 
 def new_run_dir(root: str, name: str) -> str:

@@ -61,10 +61,20 @@ def scd2_handler(spec: cdc.ChangeSpec, target_dir: str):
         if keys.done(spark, batch_id):
             return
         _set_aside(batch, spec, target_dir, batch_id)
-        step = cdc.scd2_apply_batch(open_.before(spark, batch_id), keys.before(spark, batch_id), batch, spec)
-        closed.write(step.closed, batch_id)
-        open_.commit(step.open, batch_id)
-        keys.commit(step.key_state, batch_id)
+        # The applicable and accepted changes feed three writes; keep them
+        # rather than recomputing their shuffles for each write.  A lost
+        # cached block is recomputed from the batch's files and the
+        # committed state it was derived from.
+        valid = cdc.applicable_changes(batch, spec, per_arrival=True).persist()
+        step = cdc.scd2_apply_changes(open_.before(spark, batch_id), keys.before(spark, batch_id), valid, spec)
+        step.accepted.persist()
+        try:
+            closed.write(step.closed, batch_id)
+            open_.commit(step.open, batch_id)
+            keys.commit(step.key_state, batch_id)
+        finally:
+            step.accepted.unpersist()
+            valid.unpersist()
 
     return apply
 

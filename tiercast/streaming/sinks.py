@@ -64,10 +64,15 @@ class BatchLog:
 
 
 class BatchState:
-    """A replaced table whose version after micro-batch ``b`` is ``b + 1``."""
+    """A replaced table whose version after micro-batch ``b`` is ``b + 1``.
+
+    The schema of the last committed version is remembered, so reading the
+    state back in the next batch needs no schema inference job.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._schema: StructType | None = None
 
     def done(self, spark: SparkSession, batch_id: int) -> bool:
         return storage.exists(spark, f"{storage.version_path(self.root, batch_id + 1)}/_SUCCESS")
@@ -75,10 +80,17 @@ class BatchState:
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """The state as it was before batch ``batch_id`` (None at the start)."""
         v = storage.latest_version_at_most(spark, self.root, batch_id)
-        return None if v is None else storage.read_version(spark, self.root, v)
+        if v is None:
+            return None
+        if self._schema is not None:
+            return spark.read.schema(self._schema).parquet(storage.version_path(self.root, v))
+        df = storage.read_version(spark, self.root, v)
+        self._schema = df.schema
+        return df
 
     def commit(self, df: DataFrame, batch_id: int) -> None:
         storage.publish(df, self.root, version=batch_id + 1)
+        self._schema = df.schema
 
     def current(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame | None:
         return storage.read_current(spark, self.root, schema)

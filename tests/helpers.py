@@ -32,15 +32,14 @@ def rows(df: DataFrame, columns=None) -> list[tuple]:
     return sorted((tuple(canon(r[c]) for c in cols) for r in df.select(*cols).collect()), key=repr)
 
 
-def land_batches(spark, batches, schema, landing_dir):
-    """Write each batch as its own file, oldest first, into a landing folder."""
+def land(df: DataFrame, column: str, landing_dir: str) -> None:
+    """Append ``df`` to a landing folder, one file per value of ``column``,
+    stamped so that lower values count as older arrivals."""
+    import glob
     import os
-    import time
-
-    for i, batch in enumerate(batches):
-        path = f"{landing_dir}/arrival={i:05d}"
-        spark.createDataFrame(batch, schema).coalesce(1).write.parquet(path)
-        for name in os.listdir(path):
-            if name.endswith(".parquet"):
-                os.utime(f"{path}/{name}", (1_600_000_000 + i, 1_600_000_000 + i))
-        time.sleep(0.01)
+    import re
+
+    df.repartition(column).write.mode("append").partitionBy(column).parquet(landing_dir)
+    for path in glob.glob(f"{landing_dir}/{column}=*/*.parquet"):
+        wave = int(re.search(rf"{column}=(-?\d+)", path).group(1))
+        os.utime(path, (1_600_000_000 + wave, 1_600_000_000 + wave))

@@ -61,3 +61,18 @@ def test_mixed_policies(spark):
     rs = [Rule("has_id", "product_id IS NOT NULL", "warn"), Rule("positive", "price > 0", "drop")]
     kept = keep_passing(with_rule_flags(df, rs), rs)
     assert sorted(r.product_id or 0 for r in kept.collect()) == [0, 1]
+
+
+def test_rule_may_call_a_registered_python_function(spark):
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("boolean")
+    def is_even(v: pd.Series) -> pd.Series:
+        return v % 2 == 0
+
+    spark.udf.register("is_even_id", is_even)
+    df = spark.createDataFrame([(1, 1.0), (2, 1.0), (None, 1.0)], SCHEMA)
+    rs = [Rule("even_id", "is_even_id(product_id)", "drop")]
+    assert counts(df, rs) == {"even_id": (1, 2)}
+    assert [r.product_id for r in keep_passing(with_rule_flags(df, rs), rs).collect()] == [2]

@@ -38,6 +38,11 @@ CASES = [
     (products.sales_at_product_version, "sales_at_product_version"),
     (products.product_snapshot_as_of, "product_snapshot_2024"),
     (landing.malformed_lines, "landed_bad_lines"),
+    (products.price_history_audit, "no_price_history_violations"),
+    (products.store_prices_as_of, "store_prices_2024"),
+    (products.history_audit, "no_history_violations"),
+    (products.twin_consistency, "no_twin_differences"),
+    (quality.products_fail_gate, "product_snapshot_if_clean"),
 ]
 
 

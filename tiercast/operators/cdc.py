@@ -251,6 +251,12 @@ class Scd2Step:
     open: DataFrame  # the complete new set of open versions (replaces the old set)
     key_state: DataFrame  # new per-key greatest sequence, deletes included (replaces the old one)
     accepted: DataFrame  # the batch's accepted changes, shared by the three above
+    new_versions: DataFrame  # versions opened by the batch's accepted changes
+    first: DataFrame  # per touched key, the first accepted sequence of the batch
+
+    def shared(self) -> list[DataFrame]:
+        """Intermediate results read by more than one of the outputs."""
+        return [self.accepted, self.new_versions, self.first]
 
 
 def scd2_apply_batch(
@@ -293,7 +299,14 @@ def scd2_apply_changes(
         closed = just_closed.unionByName(closed)
         still_open = open_versions.join(first, on=list(spec.keys), how="left_anti").select(*new_versions.columns)
         opened = still_open.unionByName(opened)
-    return Scd2Step(closed=closed, open=opened, key_state=merge_key_sequences(key_state, valid, spec), accepted=accepted)
+    return Scd2Step(
+        closed=closed,
+        open=opened,
+        key_state=merge_key_sequences(key_state, valid, spec),
+        accepted=accepted,
+        new_versions=new_versions,
+        first=first,
+    )
 
 
 def merge_key_sequences(stored: DataFrame | None, changes: DataFrame, spec: ChangeSpec) -> DataFrame:

@@ -210,3 +210,28 @@ def product_snapshot_as_of(spark: SparkSession, source_dir: str, as_of: dt.datet
     return snapshot_as_of(history, as_of)
 
 
+
+
+def price_history_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 2 invariant violations of the store price history (drop policy,
+    version-number bounds); empty when the history is sound."""
+    history = cdc.scd2_in_arrival_order(read_table(spark, source_dir, "price_changes"), STORE_PRICES)
+    return history_violations(history, ["product_id", "store_id"])
+
+
+PRICE_LIST_INSTANT = dt.datetime(2024, 1, 1)
+
+
+def store_prices_as_of(spark: SparkSession, source_dir: str, as_of: dt.datetime = PRICE_LIST_INSTANT) -> DataFrame:
+    """Shelf price of every product and store as it stood at ``as_of``: the
+    price changes effective by then, folded into current state.
+
+    The instant filter is pushed into the Parquet scan, and the fold is a
+    partial aggregate per key.
+    """
+    effective = read_table(spark, source_dir, "price_changes").where(
+        F.col("effective_at") <= F.lit(as_of).cast("timestamp_ntz")
+    )
+    return cdc.scd1(effective, STORE_PRICES).select(
+        "product_id", "store_id", "change_id", "price", "currency", "effective_at"
+    )

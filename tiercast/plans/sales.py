@@ -48,6 +48,18 @@ def daily_report(cur: DataFrame) -> DataFrame:
     return cur.select("date", "total_revenue").orderBy(F.col("date").desc_nulls_last())
 
 
+# Ad-hoc query on the published gold table; Spark sorts nulls last in a
+# descending order, so the null date ends the report.
+DAILY_REPORT_SQL = "SELECT date, total_revenue FROM {table} ORDER BY date DESC"
+
+
+def query_published(spark: SparkSession, table_dir: str, view: str, sql: str) -> DataFrame:
+    """Expose the newest version of a published table as a temporary view
+    and run ``sql`` (with ``{table}`` standing for the view) against it."""
+    storage.read_current(spark, table_dir).createOrReplaceTempView(view)
+    return spark.sql(sql.format(table=view))
+
+
 # ------------------------------------------------------------------------ jobs
 
 
@@ -73,7 +85,7 @@ def sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the layers, then query the stored gold table newest first."""
     target = run_dir(spark, "sales_report")
     build_layers(spark, source_dir, target)
-    return daily_report(storage.read_current(spark, f"{target}/cur_sales"))
+    return query_published(spark, f"{target}/cur_sales", "cur_sales", DAILY_REPORT_SQL)
 
 
 def latest_sale_versions(spark: SparkSession, source_dir: str) -> DataFrame:

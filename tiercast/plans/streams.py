@@ -179,7 +179,9 @@ def product_twin_dimensions(
     spark, landing_dir, schema, target_dir, checkpoint_root, files_per_trigger=1, view_name="products_source"
 ):
     """One source view feeding ``products_scd1`` and ``products_scd2``,
-    each through its own checkpointed flow; returns the type 2 history."""
+    each through its own checkpointed flow; returns the type 2 history.
+    Rows with a null key or sequence are set aside once, by the type 1 flow,
+    in ``products_scd1/rejected``."""
     stream_landing(spark, landing_dir, schema, files_per_trigger).createOrReplaceTempView(view_name)
     scd1_dir, scd2_dir = f"{target_dir}/products_scd1", f"{target_dir}/products_scd2"
     queries = [
@@ -192,7 +194,7 @@ def product_twin_dimensions(
         spark.readStream.table(view_name)
         .writeStream.queryName(f"{view_name}_scd2")
         .option("checkpointLocation", f"{checkpoint_root}/products_scd2")
-        .foreachBatch(cdc_stream.scd2_handler(PRODUCTS, scd2_dir))
+        .foreachBatch(cdc_stream.scd2_handler(PRODUCTS, scd2_dir, set_aside=False))
         .trigger(availableNow=True)
         .start(),
     ]

@@ -32,14 +32,17 @@ def _set_aside(batch: DataFrame, spec: cdc.ChangeSpec, target_dir: str, batch_id
     BatchLog(f"{target_dir}/rejected").write(cdc.split_rejected(batch, spec)[1], batch_id)
 
 
-def scd1_handler(spec: cdc.ChangeSpec, target_dir: str):
+def scd1_handler(spec: cdc.ChangeSpec, target_dir: str, set_aside: bool = True):
+    """Type 1 per batch.  ``set_aside=False`` skips the rejected log when
+    another flow of the same source keeps it."""
     state = BatchState(f"{target_dir}/state")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if state.done(spark, batch_id):
             return
-        _set_aside(batch, spec, target_dir, batch_id)
+        if set_aside:
+            _set_aside(batch, spec, target_dir, batch_id)
         merged = cdc.merge_current_state(state.before(spark, batch_id), cdc.applicable_changes(batch, spec), spec)
         state.commit(merged, batch_id)
 
@@ -51,7 +54,8 @@ def read_scd1(spark: SparkSession, target_dir: str, spec: cdc.ChangeSpec) -> Dat
     return None if stored is None else cdc.current_view(stored, spec)
 
 
-def scd2_handler(spec: cdc.ChangeSpec, target_dir: str):
+def scd2_handler(spec: cdc.ChangeSpec, target_dir: str, set_aside: bool = True):
+    """Type 2 (drop policy) per batch; see ``scd1_handler`` for ``set_aside``."""
     closed = BatchLog(f"{target_dir}/closed")
     open_ = BatchState(f"{target_dir}/open")
     keys = BatchState(f"{target_dir}/keys")
@@ -60,20 +64,22 @@ def scd2_handler(spec: cdc.ChangeSpec, target_dir: str):
         spark = batch.sparkSession
         if keys.done(spark, batch_id):
             return
-        _set_aside(batch, spec, target_dir, batch_id)
+        if set_aside:
+            _set_aside(batch, spec, target_dir, batch_id)
         # The applicable and accepted changes feed three writes; keep them
         # rather than recomputing their shuffles for each write.  A lost
         # cached block is recomputed from the batch's files and the
         # committed state it was derived from.
         valid = cdc.applicable_changes(batch, spec, per_arrival=True).persist()
         step = cdc.scd2_apply_changes(open_.before(spark, batch_id), keys.before(spark, batch_id), valid, spec)
-        step.accepted.persist()
+        shared = [df.persist() for df in step.shared()]
         try:
             closed.write(step.closed, batch_id)
             open_.commit(step.open, batch_id)
             keys.commit(step.key_state, batch_id)
         finally:
-            step.accepted.unpersist()
+            for df in shared:
+                df.unpersist()
             valid.unpersist()
 
     return apply

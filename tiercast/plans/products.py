@@ -123,7 +123,12 @@ def twin_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_with_current_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sale with its product's current name, category and price."""
-    current = cdc.scd1(read_table(spark, source_dir, "product_changes"), PRODUCTS).select(
+    # Only the columns the result needs enter the fold, so the scan is pruned.
+    feed = read_table(
+        spark, source_dir, "product_changes",
+        ["change_id", "product_id", "updated_at", "op", "product_name", "category", "price", "load_no"],
+    )
+    current = cdc.scd1(feed, PRODUCTS).select(
         "product_id", "product_name", "category", F.col("price").alias("current_price")
     )
     sales = read_table(spark, source_dir, "sales_raw", ["sale_id", "product_id", "revenue"])
@@ -134,7 +139,11 @@ def sales_with_current_product(spark: SparkSession, source_dir: str) -> DataFram
 
 def sales_with_store_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sale with the current shelf price of its product in its store."""
-    current = cdc.scd1(read_table(spark, source_dir, "price_changes"), STORE_PRICES).select(
+    feed = read_table(
+        spark, source_dir, "price_changes",
+        ["change_id", "product_id", "store_id", "version", "change_kind", "price", "currency", "load_no"],
+    )
+    current = cdc.scd1(feed, STORE_PRICES).select(
         "product_id", "store_id", F.col("price").alias("shelf_price"), F.col("currency").alias("price_currency")
     )
     sales = read_table(spark, source_dir, "sales_raw", ["sale_id", "product_id", "store_id", "revenue"])
@@ -171,9 +180,10 @@ def sales_at_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
     sale, then joins back on that pair, so the cost follows the number of
     product-days, not the number of sales.
     """
-    history = cdc.scd2_spliced(read_table(spark, source_dir, "product_changes"), PRODUCTS).select(
-        "product_id", "__start_at", "__end_at", "product_name", "price"
+    feed = read_table(
+        spark, source_dir, "product_changes", ["change_id", "product_id", "updated_at", "op", "product_name", "price", "load_no"]
     )
+    history = cdc.scd2_spliced(feed, PRODUCTS).select("product_id", "__start_at", "__end_at", "product_name", "price")
     sales = (
         read_table(spark, source_dir, "sales_raw", ["sale_id", "product_id", "date"])
         .withColumn("date", parse_strict_date("date"))
@@ -206,8 +216,13 @@ def snapshot_as_of(history: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def product_snapshot_as_of(spark: SparkSession, source_dir: str, as_of: dt.datetime = SNAPSHOT_INSTANT) -> DataFrame:
-    history = cdc.scd2_spliced(read_table(spark, source_dir, "product_changes"), PRODUCTS)
-    return snapshot_as_of(history, as_of)
+    feed = read_table(
+        spark,
+        source_dir,
+        "product_changes",
+        ["change_id", "product_id", "updated_at", "op", "product_name", "category", "price", "status", "load_no"],
+    )
+    return snapshot_as_of(cdc.scd2_spliced(feed, PRODUCTS), as_of)
 
 
 

@@ -44,6 +44,7 @@ def update_all(
 ) -> dict[str, str]:
     """Refresh every dataset and commit them together; returns the manifest
     (dataset name -> folder of the committed version)."""
+    suffixes = flows.parse_suffixes(fan_out_suffixes)  # rejected before anything is written
     versions: dict[str, str] = {}
     raw = read_table(spark, source_dir, "sales_raw")
     # Bronze, silver and gold sales layers.
@@ -72,7 +73,7 @@ def update_all(
     total = north.unionByName(south, allowMissingColumns=True).select(*order)
     _publish(total, target_dir, "total_sales", versions)
     # Fan-out copies of the raw sales.
-    for suffix in flows.parse_suffixes(fan_out_suffixes):
+    for suffix in suffixes:
         _publish(raw, target_dir, f"table_{suffix}", versions)
     manifests = f"{target_dir}/{MANIFEST_DIR}"
     taken = [int(n.split("=")[1].split(".")[0]) for n in storage.list_children(spark, manifests) if n.startswith("m=")]

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from tiercast.streaming.runner import finish
 from tiercast.streaming.sinks import BatchState
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def merge_changed_groups(stored: DataFrame | None, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stored groups not in ``changed`` (keys compared null-safely), plus
@@ -34,9 +36,18 @@ def run_running_aggregate(
     target_dir: str,
     checkpoint: str,
     name: str = "running_aggregate",
+    state_store: str | None = None,
 ) -> None:
     """Keep ``aggregates`` per group of ``keys`` in ``target_dir``, run
-    until caught up with the stream."""
+    until caught up with the stream.
+
+    ``state_store="rocksdb"`` keeps the running values in RocksDB instead
+    of executor memory, for key sets too large for the heap; like the number
+    of state partitions (``spark.sql.shuffle.partitions``), the choice is
+    fixed by the checkpoint at the first run.
+    """
+    if state_store == "rocksdb":
+        stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     state = BatchState(target_dir)
 
     def apply(changed: DataFrame, batch_id: int) -> None:

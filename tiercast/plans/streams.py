@@ -165,8 +165,16 @@ def add_flow(spark, landing_dir, schema, target_dir, checkpoint_root, flow: str,
     return flows.read_target(spark, target_dir)
 
 
+TABLES_LIST_SETTING = "tables_list"
+
+
 def suffix_fan_out(spark, landing_dir, schema, root, checkpoint_root, tables_list=None) -> DataFrame:
-    """One full copy of the stream per configured suffix."""
+    """One full copy of the stream per configured suffix.
+
+    ``tables_list`` defaults to the session setting ``tables_list`` and then
+    to ``['default']``; bad lists fail before anything is written."""
+    if tables_list is None:
+        tables_list = spark.conf.get(TABLES_LIST_SETTING, None)
     suffixes = flows.parse_suffixes(tables_list)
     tables = flows.fan_out(stream_landing(spark, landing_dir, schema), suffixes, root, checkpoint_root)
     return flows.read_fan_out(spark, tables)

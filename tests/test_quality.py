@@ -76,3 +76,13 @@ def test_rule_may_call_a_registered_python_function(spark):
     rs = [Rule("even_id", "is_even_id(product_id)", "drop")]
     assert counts(df, rs) == {"even_id": (1, 2)}
     assert [r.product_id for r in keep_passing(with_rule_flags(df, rs), rs).collect()] == [2]
+
+
+def test_published_rows_and_observed_counts(spark, scratch):
+    from tiercast.plans.quality import apply_rules
+
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    kept = apply_rules(df, rules("drop"), "t", scratch)
+    assert [(r.product_id, r.price) for r in kept.collect()] == [(1, 5.0)]
+    stored = storage.read_current(spark, f"{scratch}/t_rule_counts")
+    assert {r["rule"]: (r["passed"], r["failed"]) for r in stored.collect()} == {"has_id": (2, 2), "positive": (2, 2)}

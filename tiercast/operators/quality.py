@@ -15,8 +15,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ACTIONS = ("warn", "drop", "fail")
 
@@ -115,3 +116,43 @@ def broken_fail_rules(counts_rows, rules: Sequence[Rule]) -> tuple[list[str], di
     failed = {row["rule"]: int(row["failed"]) for row in counts_rows}
     broken = [r.name for r in rules if r.name in fail_names and failed.get(r.name, 0) > 0]
     return broken, failed
+
+
+COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("dataset", T.StringType(), False),
+        T.StructField("rule", T.StringType(), False),
+        T.StructField("action", T.StringType(), False),
+        T.StructField("passed", T.LongType(), False),
+        T.StructField("failed", T.LongType(), False),
+    ]
+)
+
+
+def observe_rules(flagged: DataFrame, rules: Sequence[Rule], name: str) -> tuple[DataFrame, Observation]:
+    """Attach per-rule pass and fail counters to a frame from
+    ``with_rule_flags``.
+
+    The counters are filled by whatever action later runs over the returned
+    frame (typically the write of the kept rows), so data and counts come
+    from one pass over the input.  Filters placed after this frame do not
+    change the counts.  The counters read the flag columns, so each rule is
+    evaluated once per row.
+    """
+    rules = list(rules)
+    obs = Observation(name)
+    aggs = []
+    for i, r in enumerate(rules):
+        ok = F.col(flag_column(r))
+        aggs.append(F.count_if(ok).alias(f"p{i}"))
+        aggs.append(F.count_if(~ok).alias(f"f{i}"))
+    return flagged.observe(obs, *aggs), obs
+
+
+def observed_counts(obs: Observation, rules: Sequence[Rule], dataset: str) -> list[tuple]:
+    """Rows of ``COUNTS_SCHEMA`` from a completed observation."""
+    got = obs.get
+    return [
+        (dataset, r.name, r.action, int(got.get(f"p{i}") or 0), int(got.get(f"f{i}") or 0))
+        for i, r in enumerate(rules)
+    ]

@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tiercast import storage
 from tiercast.functions import register_email_check, strict_date_sql
 from tiercast.operators.quality import (
+    COUNTS_SCHEMA,
     QualityViolation,
     Rule,
     broken_fail_rules,
     keep_passing,
+    observe_rules,
+    observed_counts,
     rule_counts,
     with_rule_flags,
 )
@@ -30,10 +33,18 @@ def sales_rules(action: str) -> list[Rule]:
 
 
 def apply_rules(df: DataFrame, rules: list[Rule], dataset: str, target_dir: str) -> DataFrame:
-    """Store per-rule counts as ``<dataset>_rule_counts`` and return the rows
-    that pass every drop rule (all rows when only warn rules are given)."""
-    store(rule_counts(df, rules, dataset), target_dir, f"{dataset}_rule_counts")
-    return keep_passing(with_rule_flags(df, rules), rules)
+    """Publish the rows passing every drop rule as ``<dataset>`` (all rows
+    when only warn rules are given) and their per-rule counts as
+    ``<dataset>_rule_counts``; returns the published rows.
+
+    The counts are observed during the write itself, ahead of the drop
+    filter, so the input is read once and every row is counted.
+    """
+    spark = df.sparkSession
+    observed, obs = observe_rules(with_rule_flags(df, rules), rules, f"{dataset}_rules")
+    kept = store(keep_passing(observed, rules), target_dir, dataset)
+    store(spark.createDataFrame(observed_counts(obs, rules, dataset), COUNTS_SCHEMA), target_dir, f"{dataset}_rule_counts")
+    return kept
 
 
 def expect_warn_sales(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tiercast import storage
 from tiercast.functions import date_problem, marked_up, parse_strict_date, strict_date_sql
 from tiercast.operators.joins import join_dimension
 from tiercast.operators.latest import latest_per_key
-from tiercast.operators.quality import Rule, keep_passing, rule_counts, with_rule_flags
+from tiercast.operators.quality import COUNTS_SCHEMA, Rule, keep_passing, observe_rules, observed_counts, with_rule_flags
 from tiercast.plans.common import run_dir, store
 from tiercast.sources.tables import read_table
 
@@ -211,9 +211,13 @@ def clean_totals(spark: SparkSession, source_dir: str, target_dir: str) -> DataF
     """Daily totals over the rows passing the positive revenue and valid date
     rules; the per-rule counts are stored in ``clean_totals_rule_counts``."""
     raw = read_table(spark, source_dir, "sales_raw", ["date", "revenue"])
-    store(rule_counts(raw, CLEAN_RULES, "sales_raw"), target_dir, "clean_totals_rule_counts")
-    kept = keep_passing(with_rule_flags(raw, CLEAN_RULES), CLEAN_RULES)
-    return daily_totals_with_counts(kept, "n_sales")
+    observed, obs = observe_rules(with_rule_flags(raw, CLEAN_RULES), CLEAN_RULES, "clean_totals_rules")
+    totals = store(
+        daily_totals_with_counts(keep_passing(observed, CLEAN_RULES), "n_sales"), target_dir, "clean_daily_totals"
+    )
+    counts = spark.createDataFrame(observed_counts(obs, CLEAN_RULES, "sales_raw"), COUNTS_SCHEMA)
+    store(counts, target_dir, "clean_totals_rule_counts")
+    return totals
 
 
 def clean_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:

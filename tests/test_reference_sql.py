@@ -40,6 +40,7 @@ CASES = [
     (landing.malformed_lines, "landed_bad_lines"),
     (products.price_history_audit, "no_price_history_violations"),
     (products.store_prices_as_of, "store_prices_2024"),
+    (products.price_late_changes, "store_price_late_changes"),
     (products.history_audit, "no_history_violations"),
     (products.twin_consistency, "no_twin_differences"),
     (quality.products_fail_gate, "product_snapshot_if_clean"),

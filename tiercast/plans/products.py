@@ -107,6 +107,22 @@ def product_late_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def price_late_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store price changes the drop policy discards, with the load they
+    arrived in and the version of the greatest earlier sequence of their
+    (product, store) key."""
+    changes = cdc.applicable_changes(read_table(spark, source_dir, "price_changes"), STORE_PRICES, per_arrival=True)
+    late = cdc.late_changes(changes, STORE_PRICES)
+    return late.select(
+        "change_id",
+        "load_no",
+        "product_id",
+        "store_id",
+        "version",
+        F.col("__prior").getField("version").alias("max_prior_version"),
+    )
+
+
 def history_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 2 invariant violations of the product history (empty when the
     history is sound)."""

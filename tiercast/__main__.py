@@ -55,7 +55,7 @@ def main(argv=None) -> None:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"tiercast-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tiercast-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = JOBS[args.job](spark, args.source_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

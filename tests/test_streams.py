@@ -166,3 +166,50 @@ def test_twin_dimensions_stream_equals_whole_feed(spark, scratch):
     assert rows(hist, cols) == rows(whole, cols)
     current = streams.read_twin_current(spark, f"{scratch}/t")
     assert rows(current, ["product_id", "price"]) == [(1, 13), (2, 21)]
+
+
+def test_running_totals_survive_a_crash_after_publishing(spark, scratch, monkeypatch):
+    from tiercast.streaming import aggregates
+
+    data = [(7, d, r, load) for _, d, r, load in GOLDEN_SALES]
+    df = spark.createDataFrame(data, "store_id bigint, date string, revenue double, load_no int")
+    zone = f"{scratch}/landing"
+    land(df.where("load_no = 1"), "load_no", zone)
+    streams.store_running_totals(spark, zone, df.schema, f"{scratch}/t", f"{scratch}/ck")
+    land(df.where("load_no = 2"), "load_no", zone)
+    real_commit = aggregates.BatchState.commit
+
+    def commit_then_crash(self, frame, batch_id):
+        real_commit(self, frame, batch_id)
+        raise RuntimeError("made-up crash after the table was published")
+
+    monkeypatch.setattr(aggregates.BatchState, "commit", commit_then_crash)
+    with pytest.raises(StreamFailed):
+        streams.store_running_totals(spark, zone, df.schema, f"{scratch}/t", f"{scratch}/ck")
+    monkeypatch.setattr(aggregates.BatchState, "commit", real_commit)
+    out = streams.store_running_totals(spark, zone, df.schema, f"{scratch}/t", f"{scratch}/ck")
+    # The replayed batch finds its version committed and counts nothing twice.
+    got = sorted(((r.date.isoformat() if r.date else None, r.n_rows) for r in out.collect()), key=repr)
+    assert got == sorted([(None, 1), ("2024-01-02", 2), ("2024-02-01", 1), ("2024-02-29", 1)], key=repr)
+    assert rows(out, ["total_revenue"]) == rows(
+        sales.silver(sales.bronze(df)).groupBy("date").agg(F.sum("revenue").alias("total_revenue")), ["total_revenue"]
+    )
+
+
+def test_evolving_ingest_fails_on_changed_type(spark, scratch):
+    schema = "file_name string, line_no int, landed_at timestamp_ntz, body string, wave int"
+    t = dt.datetime(2024, 1, 1)
+    zone = f"{scratch}/landing"
+    land(spark.createDataFrame([("a.json", 1, t, '{"id": 1}', 1)], schema), "wave", zone)
+    first = streams.ingest_evolving_json(spark, zone, StructTypeFor(spark, schema), f"{scratch}/t", f"{scratch}/ck", 1)
+    assert rows(first, ["id"]) == [(1,)]
+    land(spark.createDataFrame([("b.json", 1, t, '{"id": "x"}', 2)], schema), "wave", zone)
+    with pytest.raises(StreamFailed):
+        streams.ingest_evolving_json(spark, zone, StructTypeFor(spark, schema), f"{scratch}/t", f"{scratch}/ck", 1)
+    from tiercast.streaming.ingest import read_evolving
+
+    assert rows(read_evolving(spark, f"{scratch}/t"), ["id"]) == [(1,)]
+
+
+def StructTypeFor(spark, ddl):
+    return spark.createDataFrame([], ddl).schema

@@ -53,6 +53,10 @@ def run_running_aggregate(
     def apply(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         if state.done(spark, batch_id):
+            # Already published before a crash: the table is not touched,
+            # but the batch is still run so the stateful operator commits
+            # its (identical) state version for this batch.
+            changed.write.format("noop").mode("overwrite").save()
             return
         # The changed groups are read twice (anti join and union); keep them
         # so the stateful operator is not evaluated twice for one batch.

@@ -213,3 +213,32 @@ def test_evolving_ingest_fails_on_changed_type(spark, scratch):
 
 def StructTypeFor(spark, ddl):
     return spark.createDataFrame([], ddl).schema
+
+
+def test_type2_stream_replays_a_half_written_batch(spark, scratch, monkeypatch):
+    from tests.test_cdc import FEED
+    from tiercast.streaming import cdc as cdc_stream
+    from tiercast.streaming import sinks
+    from tiercast.streaming.runner import run_batches
+
+    schema = "change_id bigint, product_id bigint, updated_at timestamp_ntz, op string, price double, load_no int"
+    base = dt.datetime(2024, 1, 1)
+    data = [(c, p, base + dt.timedelta(hours=u), op, pr, b + 1) for b, c, p, u, op, pr in FEED]
+    df = spark.createDataFrame(data, schema)
+    zone, target, ck = f"{scratch}/landing", f"{scratch}/t", f"{scratch}/ck"
+    land(df, "load_no", zone)
+    real_commit = sinks.BatchState.commit
+    calls = {"n": 0}
+
+    def crash_on_second_batch(self, frame, batch_id):
+        if batch_id == 1 and self.root.endswith("/keys") and calls["n"] == 0:
+            calls["n"] += 1
+            raise RuntimeError("made-up crash between two state writes")
+        real_commit(self, frame, batch_id)
+
+    monkeypatch.setattr(sinks.BatchState, "commit", crash_on_second_batch)
+    with pytest.raises(StreamFailed):
+        run_batches(stream_landing(spark, zone, df.schema, 1), "t2", ck, cdc_stream.scd2_handler(PRODUCTS, target))
+    run_batches(stream_landing(spark, zone, df.schema, 1), "t2", ck, cdc_stream.scd2_handler(PRODUCTS, target))
+    cols = ["product_id", "price", "__start_at", "__end_at", "__is_current"]
+    assert rows(cdc_stream.read_scd2(spark, target), cols) == rows(cdc.scd2_in_arrival_order(df, PRODUCTS), cols)

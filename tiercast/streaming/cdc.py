@@ -18,6 +18,7 @@ Layout below a target folder:
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,12 +67,13 @@ def scd2_handler(spec: cdc.ChangeSpec, target_dir: str, set_aside: bool = True):
             return
         if set_aside:
             _set_aside(batch, spec, target_dir, batch_id)
+        batch_spec = _within_one_arrival(batch, spec)
         # The applicable and accepted changes feed three writes; keep them
         # rather than recomputing their shuffles for each write.  A lost
         # cached block is recomputed from the batch's files and the
         # committed state it was derived from.
-        valid = cdc.applicable_changes(batch, spec, per_arrival=True).persist()
-        step = cdc.scd2_apply_changes(open_.before(spark, batch_id), keys.before(spark, batch_id), valid, spec)
+        valid = cdc.applicable_changes(batch, batch_spec, per_arrival=True).persist()
+        step = cdc.scd2_apply_changes(open_.before(spark, batch_id), keys.before(spark, batch_id), valid, batch_spec)
         shared = [df.persist() for df in step.shared()]
         try:
             closed.write(step.closed, batch_id)
@@ -85,6 +87,21 @@ def scd2_handler(spec: cdc.ChangeSpec, target_dir: str, set_aside: bool = True):
     return apply
 
 
+def _within_one_arrival(batch: DataFrame, spec: cdc.ChangeSpec) -> cdc.ChangeSpec:
+    """The spec to apply to one micro-batch.
+
+    When the batch holds a single arrival batch (the usual case: one load
+    per trigger), there are no earlier arrivals inside it, so the ordering
+    of arrivals within the batch - three shuffles - is skipped and only the
+    stored per-key sequences are compared against.  One small aggregate of
+    the arrival column decides.
+    """
+    if spec.arrival is None:
+        return spec
+    lo, hi = batch.agg(F.min(spec.arrival), F.max(spec.arrival)).first()
+    return dataclasses.replace(spec, arrival=None) if lo == hi else spec
+
+
 def read_scd2(spark: SparkSession, target_dir: str) -> DataFrame | None:
     """Closed versions plus the open ones."""
     open_rows = BatchState(f"{target_dir}/open").current(spark)

@@ -21,7 +21,7 @@ from tiercast.operators import refresh
 from tiercast.operators.quality import Rule
 from tiercast.plans import sales
 from tiercast.plans.products import PRODUCTS
-from tiercast.sources import json_lines
+from tiercast.sources import json_files, json_lines
 from tiercast.sources.tables import stream_landing
 from tiercast.streaming import aggregates, flows, ingest, quality
 from tiercast.streaming import cdc as cdc_stream
@@ -354,7 +354,16 @@ def ingest_landed_json(spark, landing_dir, schema, target_dir, checkpoint_root,
     """Bronze sales parsed from landed lines under a declared schema; bad
     lines go to ``json_malformed_quarantine``.  Both are plain streaming
     projections with their own checkpoints."""
-    lines = _lines(stream_landing(spark, landing_dir, schema))
+    return _ingest_lines(spark, _lines(stream_landing(spark, landing_dir, schema)), target_dir, checkpoint_root, sale_schema)
+
+
+def ingest_json_files(spark, landing_dir, target_dir, checkpoint_root, sale_schema=LANDED_SALE_SCHEMA):
+    """``ingest_landed_json`` for a folder of raw JSON-lines files."""
+    lines = json_files.stream_landed_files(spark, landing_dir)
+    return _ingest_lines(spark, lines, target_dir, checkpoint_root, sale_schema)
+
+
+def _ingest_lines(spark, lines, target_dir, checkpoint_root, sale_schema):
     _append(json_lines.parse_lines(lines, sale_schema), f"{target_dir}/src_landed_sales", f"{checkpoint_root}/bronze", "landed_bronze")
     _append(
         json_lines.quarantine(lines),

@@ -77,13 +77,13 @@ def _batches(spark, data=FEED):
 
 
 def test_type2_drop_batch_by_batch_equals_whole_feed(spark):
-    open_v = keys = None
+    state = None
     closed = []
     for batch in _batches(spark):
-        step = cdc.scd2_apply_batch(open_v, keys, batch, SPEC)
+        step = cdc.scd2_apply_batch(state, batch, SPEC)
         closed.append(step.closed.cache())
-        open_v, keys = step.open.cache(), step.key_state.cache()
-    history = open_v
+        state = step.state.cache()
+    history = cdc.open_versions(state)
     for c in closed:
         history = history.unionByName(c)
     assert versions_of(history) == DROP_EXPECTED

@@ -27,25 +27,26 @@ def _df(spark, feed):
 @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
 @given(feed=feeds)
 def test_batching_invariance(spark, feed):
+    spark.catalog.clearCache()  # frames cached by earlier examples
     df = _df(spark, feed)
     batches = [df.where(F.col("batch") == b) for b in sorted({f[0] for f in feed})]
 
     state = None
     history = logged = None
-    open_v = keys = None
+    t2_state = None
     closed = []
     for batch in batches:
         state = cdc.merge_current_state(state, cdc.applicable_changes(batch, SPEC), SPEC).cache()
         history, to_log = cdc.scd2_splice_batch(history, logged, batch, SPEC)
         history = history.cache()
         logged = (to_log if logged is None else logged.unionByName(to_log)).cache()
-        step = cdc.scd2_apply_batch(open_v, keys, batch, SPEC)
+        step = cdc.scd2_apply_batch(t2_state, batch, SPEC)
         closed.append(step.closed.cache())
-        open_v, keys = step.open.cache(), step.key_state.cache()
+        t2_state = step.state.cache()
 
     assert rows(cdc.current_view(state, SPEC)) == rows(cdc.scd1(df, SPEC))
     assert rows(history, COLS) == rows(cdc.scd2_spliced(df, SPEC), COLS)
-    dropped = open_v
+    dropped = cdc.open_versions(t2_state)
     for c in closed:
         dropped = dropped.unionByName(c)
     assert rows(dropped, COLS) == rows(cdc.scd2_in_arrival_order(df, SPEC), COLS)

@@ -231,7 +231,7 @@ def test_type2_stream_replays_a_half_written_batch(spark, scratch, monkeypatch):
     calls = {"n": 0}
 
     def crash_on_second_batch(self, frame, batch_id):
-        if batch_id == 1 and self.root.endswith("/keys") and calls["n"] == 0:
+        if batch_id == 1 and self.root.endswith("/state") and calls["n"] == 0:
             calls["n"] += 1
             raise RuntimeError("made-up crash between two state writes")
         real_commit(self, frame, batch_id)

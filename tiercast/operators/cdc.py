@@ -243,28 +243,36 @@ def scd2_spliced(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     return versions(applicable_changes(changes, spec), spec)
 
 
+OPEN = "__open"
+
+
 @dataclass
 class Scd2Step:
-    """Result of applying one batch to stored type 2 state (drop policy)."""
+    """Result of applying one batch to stored type 2 state (drop policy).
+
+    ``state`` holds one row per key ever seen: its greatest sequence
+    (``__seq``, deletes included) and its open version (``__open``, a struct
+    of the version's columns, null when the key has none).  Closed versions
+    never change again, so they are only ever appended.
+    """
 
     closed: DataFrame  # versions closed for good in this batch (append to history)
-    open: DataFrame  # the complete new set of open versions (replaces the old set)
-    key_state: DataFrame  # new per-key greatest sequence, deletes included (replaces the old one)
-    accepted: DataFrame  # the batch's accepted changes, shared by the three above
+    state: DataFrame  # the new per-key state (replaces the old one)
+    accepted: DataFrame  # the batch's accepted changes
     new_versions: DataFrame  # versions opened by the batch's accepted changes
     first: DataFrame  # per touched key, the first accepted sequence of the batch
 
     def shared(self) -> list[DataFrame]:
-        """Intermediate results read by more than one of the outputs."""
+        """Intermediate results read by both outputs."""
         return [self.accepted, self.new_versions, self.first]
 
 
-def scd2_apply_batch(
-    open_versions: DataFrame | None,
-    key_state: DataFrame | None,
-    batch: DataFrame,
-    spec: ChangeSpec,
-) -> Scd2Step:
+def open_versions(state: DataFrame) -> DataFrame:
+    """The open versions held in a type 2 key state."""
+    return state.where(F.col(OPEN).isNotNull()).select(f"{OPEN}.*")
+
+
+def scd2_apply_batch(state: DataFrame | None, batch: DataFrame, spec: ChangeSpec) -> Scd2Step:
     """Apply one batch of raw changes under the drop policy.
 
     Only keys touched by accepted changes are re-examined: their open version
@@ -272,41 +280,45 @@ def scd2_apply_batch(
     windowed in sequence order.
     """
     valid = applicable_changes(batch, spec, per_arrival=True)
-    return scd2_apply_changes(open_versions, key_state, valid, spec)
+    return scd2_apply_changes(state, valid, spec)
 
 
-def scd2_apply_changes(
-    open_versions: DataFrame | None,
-    key_state: DataFrame | None,
-    valid: DataFrame,
-    spec: ChangeSpec,
-) -> Scd2Step:
+def scd2_apply_changes(state: DataFrame | None, valid: DataFrame, spec: ChangeSpec) -> Scd2Step:
     """``scd2_apply_batch`` for a batch that is already applicable."""
-    accepted = accept_in_arrival_order(valid, spec, key_state)
+    keys = list(spec.keys)
+    accepted = accept_in_arrival_order(valid, spec, state)
     new_versions = versions(accepted, spec)
-    first = accepted.groupBy(*spec.keys).agg(F.min(spec.seq()).alias("__first"))
-    bound = spec.bound()
+    first = accepted.groupBy(*keys).agg(F.min(spec.seq()).alias("__first"))
     closed = new_versions.where(~F.col(CURRENT))
-    opened = new_versions.where(F.col(CURRENT))
-    if open_versions is not None:
+    if state is not None:
         just_closed = (
-            open_versions.join(first, on=list(spec.keys), how="inner")
-            .withColumn(END, F.col("__first").getField(bound))
+            open_versions(state)
+            .join(first, on=keys, how="inner")
+            .withColumn(END, F.col("__first").getField(spec.bound()))
             .withColumn(CURRENT, F.lit(False))
-            .drop("__first")
             .select(*new_versions.columns)
         )
         closed = just_closed.unionByName(closed)
-        still_open = open_versions.join(first, on=list(spec.keys), how="left_anti").select(*new_versions.columns)
-        opened = still_open.unionByName(opened)
-    return Scd2Step(
-        closed=closed,
-        open=opened,
-        key_state=merge_key_sequences(key_state, valid, spec),
-        accepted=accepted,
-        new_versions=new_versions,
-        first=first,
+    # The batch's contribution per key, built from batch-sized frames only.
+    opened = new_versions.where(F.col(CURRENT)).select(
+        *keys, F.struct(*[F.col(c) for c in new_versions.columns]).alias("__new_open")
+    )
+    delta = (
+        valid.groupBy(*keys)
+        .agg(F.max(spec.seq()).alias("__bseq"))
+        .join(first.select(*keys, F.lit(True).alias("__touched")), on=keys, how="left")
+        .join(opened, on=keys, how="left")
     )
+    if state is None:
+        new_state = delta.select(*keys, F.col("__bseq").alias(SEQ), F.col("__new_open").alias(OPEN))
+    else:
+        merged = state.join(delta, on=keys, how="full_outer")
+        new_state = merged.select(
+            *keys,
+            F.greatest(F.col(SEQ), F.col("__bseq")).alias(SEQ),
+            F.when(F.col("__touched").isNotNull(), F.col("__new_open")).otherwise(F.col(OPEN)).alias(OPEN),
+        )
+    return Scd2Step(closed=closed, state=new_state, accepted=accepted, new_versions=new_versions, first=first)
 
 
 def merge_key_sequences(stored: DataFrame | None, changes: DataFrame, spec: ChangeSpec) -> DataFrame:
@@ -396,6 +408,7 @@ __all__ = [
     "Scd2Step",
     "scd2_apply_batch",
     "scd2_apply_changes",
+    "open_versions",
     "merge_key_sequences",
     "scd2_splice_batch",
     "upsert_latest",

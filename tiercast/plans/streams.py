@@ -25,7 +25,7 @@ from tiercast.sources import json_files, json_lines
 from tiercast.sources.tables import stream_landing
 from tiercast.streaming import aggregates, flows, ingest, quality
 from tiercast.streaming import cdc as cdc_stream
-from tiercast.streaming.runner import finish, finish_all, run_batches
+from tiercast.streaming.runner import finish, run_batches
 from tiercast.streaming.sinks import BatchLog, BatchState
 
 
@@ -192,21 +192,21 @@ def product_twin_dimensions(
     in ``products_scd1/rejected``."""
     stream_landing(spark, landing_dir, schema, files_per_trigger).createOrReplaceTempView(view_name)
     scd1_dir, scd2_dir = f"{target_dir}/products_scd1", f"{target_dir}/products_scd2"
-    queries = [
-        spark.readStream.table(view_name)
-        .writeStream.queryName(f"{view_name}_scd1")
-        .option("checkpointLocation", f"{checkpoint_root}/products_scd1")
-        .foreachBatch(cdc_stream.scd1_handler(PRODUCTS, scd1_dir))
-        .trigger(availableNow=True)
-        .start(),
-        spark.readStream.table(view_name)
-        .writeStream.queryName(f"{view_name}_scd2")
-        .option("checkpointLocation", f"{checkpoint_root}/products_scd2")
-        .foreachBatch(cdc_stream.scd2_handler(PRODUCTS, scd2_dir, set_aside=False))
-        .trigger(availableNow=True)
-        .start(),
-    ]
-    finish_all(queries)
+    # The two flows run one after the other: each is independent (own
+    # checkpoint, own target), and sequential runs keep the per-batch plans
+    # of one flow from competing with the other's on the same driver.
+    run_batches(
+        spark.readStream.table(view_name),
+        f"{view_name}_scd1",
+        f"{checkpoint_root}/products_scd1",
+        cdc_stream.scd1_handler(PRODUCTS, scd1_dir),
+    )
+    run_batches(
+        spark.readStream.table(view_name),
+        f"{view_name}_scd2",
+        f"{checkpoint_root}/products_scd2",
+        cdc_stream.scd2_handler(PRODUCTS, scd2_dir, set_aside=False),
+    )
     return cdc_stream.read_scd2(spark, scd2_dir)
 
 

@@ -8,9 +8,9 @@ sequence are set aside in a ``rejected`` log instead of being applied.
 Layout below a target folder:
 
 * type 1: ``state/`` (newest change per key, tombstones included)
-* type 2 (drop policy): ``closed/`` (append-only log of closed versions),
-  ``open/`` (the open version of each key), ``keys/`` (greatest sequence
-  per key, deletes included)
+* type 2 (drop policy): ``closed/`` (append-only log of closed versions) and
+  ``state/`` (per key: greatest sequence, deletes included, and the open
+  version)
 * type 2 (splice): ``changes/`` (log of applicable changes) and
   ``history/`` (all versions; only touched keys are re-windowed)
 * unconditional merge: ``state/`` (one row per key)
@@ -56,29 +56,31 @@ def read_scd1(spark: SparkSession, target_dir: str, spec: cdc.ChangeSpec) -> Dat
 
 
 def scd2_handler(spec: cdc.ChangeSpec, target_dir: str, set_aside: bool = True):
-    """Type 2 (drop policy) per batch; see ``scd1_handler`` for ``set_aside``."""
+    """Type 2 (drop policy) per batch; see ``scd1_handler`` for ``set_aside``.
+
+    Per batch, closed versions are appended to ``closed/`` and the per-key
+    state (greatest sequence and open version) replaces ``state/``.
+    """
     closed = BatchLog(f"{target_dir}/closed")
-    open_ = BatchState(f"{target_dir}/open")
-    keys = BatchState(f"{target_dir}/keys")
+    state = BatchState(f"{target_dir}/state")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if keys.done(spark, batch_id):
+        if state.done(spark, batch_id):
             return
         if set_aside:
             _set_aside(batch, spec, target_dir, batch_id)
         batch_spec = _within_one_arrival(batch, spec)
-        # The applicable and accepted changes feed three writes; keep them
+        # The applicable and accepted changes feed both writes; keep them
         # rather than recomputing their shuffles for each write.  A lost
         # cached block is recomputed from the batch's files and the
         # committed state it was derived from.
         valid = cdc.applicable_changes(batch, batch_spec, per_arrival=True).persist()
-        step = cdc.scd2_apply_changes(open_.before(spark, batch_id), keys.before(spark, batch_id), valid, batch_spec)
+        step = cdc.scd2_apply_changes(state.before(spark, batch_id), valid, batch_spec)
         shared = [df.persist() for df in step.shared()]
         try:
             closed.write(step.closed, batch_id)
-            open_.commit(step.open, batch_id)
-            keys.commit(step.key_state, batch_id)
+            state.commit(step.state, batch_id)
         finally:
             for df in shared:
                 df.unpersist()
@@ -104,9 +106,10 @@ def _within_one_arrival(batch: DataFrame, spec: cdc.ChangeSpec) -> cdc.ChangeSpe
 
 def read_scd2(spark: SparkSession, target_dir: str) -> DataFrame | None:
     """Closed versions plus the open ones."""
-    open_rows = BatchState(f"{target_dir}/open").current(spark)
-    if open_rows is None:
+    state = BatchState(f"{target_dir}/state").current(spark)
+    if state is None:
         return None
+    open_rows = cdc.open_versions(state)
     closed = BatchLog(f"{target_dir}/closed").read(spark, open_rows.schema)
     return closed.unionByName(open_rows)
 

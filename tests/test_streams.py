@@ -242,3 +242,23 @@ def test_type2_stream_replays_a_half_written_batch(spark, scratch, monkeypatch):
     run_batches(stream_landing(spark, zone, df.schema, 1), "t2", ck, cdc_stream.scd2_handler(PRODUCTS, target))
     cols = ["product_id", "price", "__start_at", "__end_at", "__is_current"]
     assert rows(cdc_stream.read_scd2(spark, target), cols) == rows(cdc.scd2_in_arrival_order(df, PRODUCTS), cols)
+
+
+def test_sales_stream_restart_inside_a_batch(spark, scratch, monkeypatch):
+    df = _sales(spark)
+    zone = f"{scratch}/landing"
+    land(df, "load_no", zone)
+    real_silver = sales.silver
+
+    def failing_silver(src):
+        # Made-up failure while the second load is being written to silver.
+        out = real_silver(src)
+        return out.where(F.when(F.col("load_no") == 2, F.raise_error(F.lit("made-up failure"))).otherwise(True))
+
+    monkeypatch.setattr(streams.sales, "silver", failing_silver)
+    with pytest.raises(StreamFailed):
+        streams.run_sales_stream(spark, zone, df.schema, f"{scratch}/t", f"{scratch}/ck", files_per_trigger=1)
+    monkeypatch.setattr(streams.sales, "silver", real_silver)
+    out = streams.run_sales_stream(spark, zone, df.schema, f"{scratch}/t", f"{scratch}/ck", files_per_trigger=1)
+    assert rows(out, ["date", "total_revenue"]) == sorted(GOLDEN_TOTALS, key=repr)
+    assert spark.read.parquet(f"{scratch}/t/enr_sales_stream").count() == len(GOLDEN_SALES)

@@ -8,13 +8,14 @@ no training text has still shares most n-grams with words that were there.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tiercast.llm.batches import raw, spread
+from tiercast.llm.batches import raw, slices, spread
 
 BUCKETS = 1 << 18
 SIZES = (3, 4, 5, 6)
@@ -47,29 +48,6 @@ def ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words_of[order], buckets[order].astype(np.int64)
 
 
-class _Sums:
-    """Weighted sums of rows by group, and the way back for gradients."""
-
-    def __init__(self, group: np.ndarray, member: np.ndarray, weight: np.ndarray, members: int):
-        self.member, self.shape, self.weight = member, (len(weight), members), weight.astype(np.float32)
-        self.some, self.starts = np.unique(group, return_index=True)
-        self.order = np.argsort(member, kind="stable")
-        self.used, self.back = np.unique(member[self.order], return_index=True)
-        self.group = group[self.order]
-
-    def __call__(self, rows: np.ndarray) -> np.ndarray:
-        out = np.zeros((self.shape[0], rows.shape[1]), np.float32)
-        if len(self.some):
-            out[self.some] = np.add.reduceat(rows[self.member], self.starts)
-        return out * self.weight[:, None]
-
-    def gradient(self, rows: np.ndarray) -> np.ndarray:
-        out = np.zeros((self.shape[1], rows.shape[1]), np.float32)
-        if len(self.used):
-            out[self.used] = np.add.reduceat((rows * self.weight[:, None])[self.group], self.back)
-        return out
-
-
 @dataclass
 class SubwordClassifier:
     """What each n-gram bucket adds to the log odds of class 1, and what all
@@ -89,18 +67,41 @@ class SubwordClassifier:
         return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
-def telling(text: np.ndarray, bucket: np.ndarray, labels: np.ndarray, least: float) -> np.ndarray:
-    """Which buckets go with a class: in the texts that hold such an n-gram,
-    class 1 is ``least`` standard deviations from its share in all texts."""
-    pairs = np.unique(text * BUCKETS + bucket)
-    text, bucket = pairs // BUCKETS, pairs % BUCKETS
+def _blocks(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """The n-grams of a few texts at a time: which texts, and for each n-gram
+    of each of their words the text, the bucket and the part of the text's
+    mean that it has."""
+    start = 0
+    for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 1 << 18):
+        words, first = words_in(part.column("text"))
+        owner, bucket = ngrams(words.dictionary)
+        begins = np.searchsorted(owner, np.arange(len(words.dictionary) + 1))
+        size = len(words.dictionary) or 1
+        pairs, times = np.unique(np.repeat(np.arange(len(part)), np.diff(first)) * size + words.indices.to_numpy(), return_counts=True)
+        text, word = pairs // size, pairs % size
+        lengths = np.diff(begins)[word]
+        share = times / np.diff(first)[text] / np.maximum(lengths, 1)
+        yield slice(start, start + len(part)), np.repeat(text, lengths), spread(bucket, begins[word], lengths), np.repeat(share, lengths)
+        start += len(part)
+
+
+def telling(texts: pa.Array, labels: np.ndarray, least: float, most: int) -> np.ndarray:
+    """The buckets that go with a class: among the texts that hold such an
+    n-gram, class 1 is ``least`` standard deviations or more from its share in
+    all texts.  The ``most`` telling ones at most."""
+    held, ones = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for rows, text, bucket, _ in _blocks(texts):
+        pairs = np.unique(text * BUCKETS + bucket)
+        held += np.bincount(pairs % BUCKETS, minlength=BUCKETS)
+        ones += np.bincount(pairs % BUCKETS, labels[rows][pairs // BUCKETS], BUCKETS)
     share = labels.mean()
-    held, ones = np.bincount(bucket, minlength=BUCKETS), np.bincount(bucket, labels[text], BUCKETS)
-    return np.abs(ones - held * share) >= least * np.sqrt(np.maximum(held, 1) * share * (1 - share))
+    apart = np.abs(ones - held * share) / np.sqrt(np.maximum(held, 1) * share * (1 - share))
+    best = np.argsort(-apart, kind="stable")[:most]
+    return np.sort(best[apart[best] >= least])
 
 
 def train(
-    texts: pa.Array, labels: np.ndarray, size: int = 8, steps: int = 150, rate: float = 0.05, gain: float = 100.0, decay: float = 1e-6, least: float = 4.0
+    texts: pa.Array, labels: np.ndarray, size: int = 8, steps: int = 200, rate: float = 0.05, gain: float = 100.0, decay: float = 1e-6, least: float = 4.0, most: int = 2048
 ) -> SubwordClassifier:
     """Fit n-gram vectors of ``size`` numbers and the softmax to ``labels``.
 
@@ -113,34 +114,33 @@ def train(
     share = (labels.sum() + 1) / (len(labels) + 2)
     if not 0 < labels.sum() < len(labels):
         return SubwordClassifier(np.zeros(BUCKETS), float(np.log(share / (1 - share))))
-    words, first = words_in(texts)
-    owner, bucket = ngrams(words.dictionary)
-    text, word = np.repeat(np.arange(len(texts)), np.diff(first)), words.indices.to_numpy()
-    begins = np.searchsorted(owner, np.arange(len(words.dictionary) + 1))
-    lengths = np.diff(begins)
-    chosen = telling(np.repeat(text, lengths[word]), spread(bucket, begins[word], lengths[word]), labels, least)[bucket]
-    used, member = np.unique(bucket[chosen], return_inverse=True)
-    in_word = _Sums(owner[chosen], member, 1 / np.maximum(lengths, 1), len(used))
-    kept = np.bincount(owner[chosen], minlength=len(lengths))[word] > 0
-    in_text = _Sums(text[kept], word[kept], 1 / np.maximum(np.diff(first), 1), len(lengths))
+    used = telling(texts, labels, least, most)
+    column = np.full(BUCKETS, -1)
+    column[used] = np.arange(len(used))
+    # What each bucket's vector counts for in each text's mean.
+    parts_of = np.zeros((len(texts), len(used)), np.float32)
+    for rows, text, bucket, part in _blocks(texts):
+        known = column[bucket] >= 0
+        at = text[known] * len(used) + column[bucket[known]]
+        parts_of[rows] = gain * np.bincount(at, part[known], (rows.stop - rows.start) * len(used)).reshape(-1, len(used))
+
     pick = np.random.default_rng(0)
-    softmax = pick.normal(0, 0.1, (size, 2)).astype(np.float32)
     start = np.log([1 - share, share]).astype(np.float32)
-    parts = [pick.normal(0, 0.01, (len(used), size)).astype(np.float32), softmax, start]
-    means, squares = ([np.zeros_like(p) for p in parts] for _ in range(2))
+    fitted = [pick.normal(0, 0.01, (len(used), size)).astype(np.float32), pick.normal(0, 0.1, (size, 2)).astype(np.float32), start]
+    means, squares = ([np.zeros_like(p) for p in fitted] for _ in range(2))
     truth = np.eye(2, dtype=np.float32)[labels]
     for step in range(1, steps + 1):
-        vectors, softmax, start = parts
-        text = in_text(in_word(vectors)) * gain
+        vectors, softmax, start = fitted
+        text = parts_of @ vectors
         scores = text @ softmax + start
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))
         error = (scores / scores.sum(axis=1, keepdims=True) - truth) / len(labels)
-        slopes = [in_word.gradient(in_text.gradient(error @ softmax.T * gain)) + decay * vectors, text.T @ error + decay * softmax, error.sum(axis=0)]
-        for p, slope, mean, square in zip(parts, slopes, means, squares):  # Adam
+        slopes = [parts_of.T @ (error @ softmax.T) + decay * vectors, text.T @ error + decay * softmax, error.sum(axis=0)]
+        for p, slope, mean, square in zip(fitted, slopes, means, squares):  # Adam
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             p -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    vectors, softmax, start = parts
-    weights = np.zeros(BUCKETS)
+    vectors, softmax, start = fitted
+    weights = np.zeros(BUCKETS, np.float32)
     weights[used] = vectors @ (softmax[:, 1] - softmax[:, 0]) * gain
     return SubwordClassifier(weights, float(start[1] - start[0]))

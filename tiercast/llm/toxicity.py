@@ -14,7 +14,7 @@ from tiercast.llm.batches import with_text_columns
 from tiercast.llm.subword_classifier import SubwordClassifier, train
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = 6000) -> SubwordClassifier:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = 4000) -> SubwordClassifier:
     """Train on the documents that ``labels`` (``doc_id``, ``label`` 0 or 1)
     marks, on ``sample`` of them at most, taken by a hash of the id.
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiercast.llm.batches import raw, slices, strings, with_text_columns
+from tiercast.llm.tables import stored
 
 ORDER = 4
 BITS = 6
@@ -83,12 +84,15 @@ def learn_language(trusted: DataFrame, text: str = "text") -> np.ndarray:
         counts = counts.union(level)
     counts = counts.withColumn("context", F.shiftright("gram", BITS)).checkpoint()
 
-    # Discounts for n-grams counted once, twice and more often, by size.
-    rare = [F.count_if(F.col("n") == i) + F.lit(0.5) for i in (1, 2, 3, 4)]
-    once = rare[0] / (rare[0] + 2 * rare[1])
-    discounts = counts.groupBy("size").agg(*[F.greatest(F.lit(0.05), i - (i + 1) * once * rare[i] / rare[i - 1]).alias(f"d{i}") for i in (1, 2, 3)])
-    discount = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-    counts = counts.join(discounts, "size").withColumn("off", F.least(discount, F.col("n").cast("double")))
+    # What is taken off n-grams counted once, twice and more often, by size.
+    rare = counts.groupBy("size").agg(*[F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]).collect()
+    off = F.lit(0.0)
+    for size, *times in rare:
+        n = np.array(times) + 0.5
+        once, twice, more = np.maximum(0.05, [i - (i + 1) * n[0] / (n[0] + 2 * n[1]) * n[i] / n[i - 1] for i in (1, 2, 3)]).tolist()
+        own = F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
+        off = F.when(F.col("size") == size, own).otherwise(off)
+    counts = counts.withColumn("off", F.least(off, F.col("n").cast("double")))
     contexts = counts.groupBy("size", "context").agg(F.sum("n").alias("all"), F.sum("off").alias("all_off"))
     # At most 64 + 64 ** 2 + ... rows, whatever the corpus holds.
     parts = counts.join(contexts, ["size", "context"]).select("size", "gram", ((F.col("n") - F.col("off")) / F.col("all")).alias("own"), (F.col("all_off") / F.col("all")).alias("rest")).toArrow()
@@ -164,7 +168,7 @@ def judge_quality(
     usual = fresh.groupBy("__of").agg(F.percentile_approx("perplexity", 0.5).alias("__usual"))
     usual = usual.withColumnRenamed("__of", "__in")
     bounds = fresh.join(usual, F.col("__of").eqNullSafe(F.col("__in"))).groupBy("__of").agg(F.first("__usual").alias("__usual"), F.percentile_approx(_steady("__usual"), quantile, 10000).alias("__most"))
-    bounds = bounds.checkpoint()
+    bounds = stored(bounds)
     overall = bounds.agg(F.max("__usual"), F.max("__most")).first()
 
     scored = with_perplexity(docs.withColumn("__lang", docs[lang]), model, text, [*keep, "__lang"])

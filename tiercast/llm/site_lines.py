@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiercast.llm.tables import stored
+
 
 def _line_key(line: Column) -> Column:
     """Equal for lines that differ in white space at their ends only; null
@@ -44,8 +46,7 @@ def drop_site_lines(docs: DataFrame, site: str = "source", text: str = "text", r
     text of nothing but boilerplate is a copy of a page and no page with
     boilerplate on it: it stays whole, for a document-level filter to judge.
     """
-    # Checkpointed, so that the list's true size decides how it is joined.
-    listed = site_boilerplate(docs, site, text, ratio, min_pages).toDF("__site", "__listed").checkpoint()
+    listed = stored(site_boilerplate(docs, site, text, ratio, min_pages).toDF("__site", "__listed"))
     lines = F.split(docs[text], "\n")
     joined = docs.withColumn("__lines", lines).join(listed, docs[site].eqNullSafe(listed["__site"]), "left")
     stay = F.when(F.col("__listed").isNull(), F.col("__lines")).otherwise(

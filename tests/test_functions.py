@@ -61,3 +61,8 @@ def test_email_check_stays_in_jvm(spark):
     df = spark.createDataFrame([("a@b.co",)], "email string").select(email_is_valid("email"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_the_year_0000_is_no_date(spark):
+    df = spark.createDataFrame([("01-02-0000",), ("01-02-0001",)], "d string")
+    assert [r[0] is None for r in df.select(parse_strict_date("d")).collect()] == [True, False]

@@ -57,3 +57,24 @@ def test_changed_type_fails(spark):
     seen = json_lines.discover_fields(spark.createDataFrame([('{"sale_id": "x"}',)], "body string"))
     with pytest.raises(json_lines.SchemaChanged):
         json_lines.widen(known, seen)
+
+
+def test_fields_of_the_wrong_type_are_null(spark):
+    bodies = [
+        '{"date": 5, "channel": {"a": 1}, "revenue": "NaN", "quantity": 2.5, "coupon": {"code": 7, "pct": 3}}',
+        '{"date": "01-02-2024", "channel": "web", "revenue": 3, "quantity": 2, "coupon": {"code": "x", "pct": 3}}',
+        '{"date": "a", "date": "b", "revenue": 1.5}',
+    ]
+    lines = spark.createDataFrame([(b,) for b in bodies], "body string")
+    out = json_lines.parse_lines(lines, "date string, channel string, revenue double, quantity int, coupon struct<code: string, pct: int>").collect()
+    assert [tuple(r)[:4] for r in out] == [(None, None, None, None), ("01-02-2024", "web", 3.0, 2), ("b", None, 1.5, None)]
+    assert [r.coupon and tuple(r.coupon) for r in out] == [(None, 3), ("x", 3), None]
+    assert json_lines.quarantine(lines).count() == 0
+
+
+def test_types_wait_for_a_value_and_never_mix(spark):
+    lines = spark.createDataFrame([('{"a": null, "b": 1}',), ('{"a": null, "b": 2}',)], "body string")
+    assert json_lines.discover_fields(lines).simpleString() == "struct<b:bigint>"
+    mixed = spark.createDataFrame([('{"b": "1"}',), ('{"b": 2}',)], "body string")
+    with pytest.raises(json_lines.SchemaChanged, match="'b'"):
+        json_lines.discover_fields(mixed)

@@ -43,7 +43,6 @@ CASES = [
     (products.price_late_changes, "store_price_late_changes"),
     (products.history_audit, "no_history_violations"),
     (products.twin_consistency, "no_twin_differences"),
-    (quality.products_fail_gate, "product_snapshot_if_clean"),
 ]
 
 

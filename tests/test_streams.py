@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tiercast.operators import refresh
+from tiercast.operators.quality import Rule
 from tiercast.plans import sales, streams
 from tiercast.plans.quality import PRODUCT_RULES
 from tiercast.plans.products import PRODUCTS
@@ -262,3 +263,54 @@ def test_sales_stream_restart_inside_a_batch(spark, scratch, monkeypatch):
     out = streams.run_sales_stream(spark, zone, df.schema, f"{scratch}/t", f"{scratch}/ck", files_per_trigger=1)
     assert rows(out, ["date", "total_revenue"]) == sorted(GOLDEN_TOTALS, key=repr)
     assert spark.read.parquet(f"{scratch}/t/enr_sales_stream").count() == len(GOLDEN_SALES)
+
+
+def _land_in_files(df, per_load, landing_dir):
+    """Each load as ``per_load`` files, all in one folder."""
+    for number in range(per_load):
+        df.where(F.pmod(F.monotonically_increasing_id(), F.lit(per_load)) == number).coalesce(1).write.mode("append").partitionBy("load_no").parquet(landing_dir)
+
+
+@pytest.mark.parametrize("per_load", [1, 4])
+def test_files_of_a_load_make_no_difference(spark, scratch, per_load):
+    data = [(k, load * 10 + (k * 7 + i) % 10, f"{load}-{i}", load) for load in (1, 2, 3) for i in range(12) for k in (i % 4,) if k != load]
+    df = spark.createDataFrame(data, "k int, at int, v string, load_no int").coalesce(1)
+    _land_in_files(df, per_load, f"{scratch}/landing")
+    out = streams.microbatch_merge(spark, f"{scratch}/landing", df.schema, ["k"], ["at", "v"], f"{scratch}/t", f"{scratch}/ck")
+    last = {}
+    for row in sorted(data, key=lambda r: (r[3], r[1], r[2])):
+        last[row[0]] = row
+    assert rows(out, df.columns) == sorted(last.values(), key=repr)
+
+
+def test_a_corrected_rule_lets_the_rejected_load_in(spark, scratch):
+    df = spark.createDataFrame([(i, i if i != 5 else None, i // 4 + 1) for i in range(12)], "id int, v int, load_no int")
+    _land_in_files(df, 2, f"{scratch}/landing")
+    run = [spark, f"{scratch}/landing", df.schema]
+    with pytest.raises(StreamFailed):
+        streams.checked_loads(*run, [Rule("has_v", "v IS NOT NULL", "fail")], "t", scratch, f"{scratch}/ck")
+    assert rows(BatchLog(f"{scratch}/t").read(spark), ["id"]) == [(0,), (1,), (2,), (3,)]
+    streams.checked_loads(*run, [Rule("has_v", "v IS NOT NULL OR id = 5", "fail")], "t", scratch, f"{scratch}/ck")
+    assert sorted(r.id for r in BatchLog(f"{scratch}/t").read(spark).collect()) == list(range(12))
+    assert BatchLog(f"{scratch}/t_metrics").read(spark).where("failed > 0").count() == 0
+
+
+def test_a_failed_refresh_leaves_nothing_behind(spark, scratch):
+    schema = "date string, revenue double, load_no int"
+    good = spark.createDataFrame([("01-02-2024", 10.0, 1)], schema)
+    land(good, "load_no", f"{scratch}/old")
+    streams.full_refresh_sales_stream(spark, f"{scratch}/old", good.schema, f"{scratch}/t")
+    land(spark.createDataFrame([("01-02-2024", 100.0, 1)], schema), "load_no", f"{scratch}/bad")
+    # Made-up failure: the silver layer is stored, then the marker is not written.
+    streams.run_sales_stream(spark, f"{scratch}/bad", good.schema, f"{scratch}/t/gen=1", f"{scratch}/t/gen=1/_checkpoints")
+    assert rows(streams.read_live_gold(spark, f"{scratch}/t"), ["total_revenue"]) == [(10.5,)]
+    streams.full_refresh_sales_stream(spark, f"{scratch}/old", good.schema, f"{scratch}/t")
+    assert rows(streams.read_live_gold(spark, f"{scratch}/t"), ["total_revenue"]) == [(10.5,)]
+    assert streams.live_generation(spark, f"{scratch}/t") == 2
+
+
+def test_a_target_reads_before_rows_arrive(spark, scratch):
+    schema = spark.createDataFrame([], "sale_id long, revenue double").schema
+    flows.create_target(spark, f"{scratch}/t", schema=schema)
+    assert flows.read_target(spark, f"{scratch}/t").schema == schema
+    assert flows.read_target(spark, f"{scratch}/t").count() == 0

@@ -16,7 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of a month-first date: MM-dd-yyyy, digits only, nothing around it.
-US_DATE_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+# The calendar has no year 0000.
+US_DATE_SHAPE = r"^[0-9]{2}-[0-9]{2}-(?!0000)[0-9]{4}$"
 US_DATE_FORMAT = "MM-dd-yyyy"
 
 

@@ -1,10 +1,8 @@
 """Joins to dimensions.
 
-A dimension is broadcast only after its size has been checked against an
-explicit row bound; a larger dimension falls back to a shuffled join, and
-adaptive execution can still switch to a broadcast at run time from measured
-sizes.  Skewed fact keys (one store or product holding a large share of the
-sales) are handled by adaptive skew-join splitting of the shuffled side.
+No side is marked for broadcast: Spark broadcasts a dimension whose measured
+size is small, and splits the partitions of skewed fact keys (one store or
+product holding a large share of the sales) otherwise.
 """
 
 from __future__ import annotations
@@ -12,28 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the dimension turns out to be large.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
-def join_dimension(
-    facts: DataFrame,
-    dim: DataFrame,
-    on: Sequence[str] | Column,
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join facts to a dimension, broadcasting it only within the row bound."""
-    return facts.join(bounded_broadcast(dim, max_broadcast_rows), on=on, how=how)
+def join_dimension(facts: DataFrame, dim: DataFrame, on: Sequence[str] | Column, how: str = "left") -> DataFrame:
+    """Join facts to a dimension."""
+    return facts.join(dim, on=on, how=how)

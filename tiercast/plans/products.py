@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.functions import parse_strict_date
@@ -219,12 +219,17 @@ def sales_at_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _instant(t: dt.datetime) -> Column:
+    """``t`` as it reads, whatever the time zones of the session and machine."""
+    return F.to_timestamp_ntz(F.lit(t.isoformat(sep=" ")))
+
+
 SNAPSHOT_INSTANT = dt.datetime(2024, 1, 1)
 
 
 def snapshot_as_of(history: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each product's version valid at ``as_of``."""
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = _instant(as_of)
     valid = (F.col("__start_at") <= t) & (F.col("__end_at").isNull() | (t < F.col("__end_at")))
     return history.where(valid).select(
         "product_id", "change_id", "product_name", "category", "price", "status", "__start_at"
@@ -261,7 +266,7 @@ def store_prices_as_of(spark: SparkSession, source_dir: str, as_of: dt.datetime
     partial aggregate per key.
     """
     effective = read_table(spark, source_dir, "price_changes").where(
-        F.col("effective_at") <= F.lit(as_of).cast("timestamp_ntz")
+        F.col("effective_at") <= _instant(as_of)
     )
     return cdc.scd1(effective, STORE_PRICES).select(
         "product_id", "store_id", "change_id", "price", "currency", "effective_at"

@@ -98,14 +98,12 @@ def checked_publish(df: DataFrame, rules: list[Rule], dataset: str, target_dir:
 
 
 def publish_products_table(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
-    """Gate the product snapshot into ``products_table``; returns the table
-    as it stands afterwards (its previous content, empty at first, when the
-    gate rejects the snapshot)."""
+    """Gate the product snapshot into ``products_table`` and return it.
+
+    A snapshot that breaks a rule raises ``QualityViolation``, which names the
+    broken rules; the table then keeps its previous version."""
     changes = read_table(spark, source_dir, "product_changes")
-    try:
-        checked_publish(changes, PRODUCT_RULES, "products_table", target_dir)
-    except QualityViolation:
-        pass
+    checked_publish(changes, PRODUCT_RULES, "products_table", target_dir)
     return storage.read_current(spark, f"{target_dir}/products_table", changes.schema)
 
 

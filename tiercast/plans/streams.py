@@ -78,12 +78,17 @@ def run_sales_stream(
     return aggregates.read_running_aggregate(spark, f"{target_dir}/cur_sales_stream")
 
 
-_LIVE = "_LIVE_GENERATION"
+_LIVE = "_LIVE_GENERATION="
+_GENERATION = "gen="
+
+
+def _numbers(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    return [int(n[len(prefix) :]) for n in storage.list_children(spark, root) if n.startswith(prefix)]
 
 
 def live_generation(spark: SparkSession, root: str) -> int | None:
-    text = storage.read_marker(spark, f"{root}/{_LIVE}")
-    return int(text) if text else None
+    """The generation that readers use: the greatest that was made live."""
+    return max(_numbers(spark, root, _LIVE), default=None)
 
 
 def update_sales_stream(spark, landing_dir, schema, root, files_per_trigger=None) -> DataFrame:
@@ -98,15 +103,16 @@ def update_sales_stream(spark, landing_dir, schema, root, files_per_trigger=None
 def full_refresh_sales_stream(spark, landing_dir, schema, root, files_per_trigger=None) -> DataFrame:
     """Discard stream state and outputs and reprocess the whole source.
 
-    The rebuild runs in a new generation folder with empty checkpoints;
-    readers are switched to it in one step once it has caught up, so they
-    see the old or the new tables, never a mix.  The previous generation is
-    no longer read and can be removed by the warehouse's retention.
+    The rebuild runs in a generation folder that no run has used before, so
+    nothing that a failed refresh left behind is read.  Once it has caught up,
+    creating one empty marker switches readers to it: they see the old or the
+    new tables, never a mix.  Earlier generations are no longer read and can be
+    removed by the warehouse's retention.
     """
-    g = (live_generation(spark, root) or 0) + 1 if storage.exists(spark, f"{root}/{_LIVE}") else 0
+    g = max(_numbers(spark, root, _GENERATION), default=-1) + 1
     gen = f"{root}/gen={g}"
     result = run_sales_stream(spark, landing_dir, schema, gen, f"{gen}/_checkpoints", files_per_trigger)
-    storage.write_marker(spark, f"{root}/{_LIVE}", str(g))
+    storage.write_marker(spark, f"{root}/{_LIVE}{g}")
     return result
 
 
@@ -144,7 +150,8 @@ def regional_fan_in(spark, north_landing, north_schema, south_landing, south_sch
     """Create ``total_sales`` and run the north and south append flows
     concurrently; returns the union of all flows."""
     if not storage.exists(spark, target_dir):
-        flows.create_target(spark, target_dir, "All regional sales")
+        regional = [*north_schema.fields, *(f for f in south_schema.fields if f.name not in north_schema.names)]
+        flows.create_target(spark, target_dir, "All regional sales", schema=StructType(regional))
     flows.run_flows(
         {
             "north": stream_landing(spark, north_landing, north_schema),
@@ -184,7 +191,7 @@ def suffix_fan_out(spark, landing_dir, schema, root, checkpoint_root, tables_lis
 
 
 def product_twin_dimensions(
-    spark, landing_dir, schema, target_dir, checkpoint_root, files_per_trigger=1, view_name="products_source"
+    spark, landing_dir, schema, target_dir, checkpoint_root, files_per_trigger=None, view_name="products_source"
 ):
     """One source view feeding ``products_scd1`` and ``products_scd2``,
     each through its own checkpointed flow; returns the type 2 history.
@@ -225,14 +232,18 @@ def product_history_spliced_stream(spark, landing_dir, schema, target_dir, check
     return cdc_stream.read_spliced(spark, target_dir)
 
 
-def microbatch_merge(spark, landing_dir, schema, keys, order_by, target_dir, checkpoint_dir, files_per_trigger=1):
-    """Per micro-batch keep each key's greatest row and merge it
-    unconditionally into the target."""
+def microbatch_merge(
+    spark, landing_dir, schema, keys, order_by, target_dir, checkpoint_dir, files_per_trigger=None, load="load_no"
+):
+    """Merge loads into the target in the order of the column ``load``: of each
+    load a key's greatest row replaces the stored one, whatever it holds.  How
+    many files a load has, and how many loads a micro-batch, makes no
+    difference."""
     run_batches(
         stream_landing(spark, landing_dir, schema, files_per_trigger),
         f"merge_{'_'.join(keys)}",
         checkpoint_dir,
-        cdc_stream.merge_handler(keys, order_by, target_dir),
+        cdc_stream.merge_handler(keys, order_by, target_dir, load),
     )
     return cdc_stream.read_merged(spark, target_dir)
 
@@ -240,15 +251,16 @@ def microbatch_merge(spark, landing_dir, schema, keys, order_by, target_dir, che
 # ------------------------------------------------------------------- quality
 
 
-def checked_loads(spark, landing_dir, schema, rules: Sequence[Rule], dataset, target_dir, checkpoint_dir):
-    """Append loads one by one under fail rules; raises ``StreamFailed`` at
-    the first rejected load.  Returns nothing; read the target with
+def checked_loads(spark, landing_dir, schema, rules: Sequence[Rule], dataset, target_dir, checkpoint_dir, load="load_no"):
+    """Append loads whole, in the order of the column ``load``, under fail
+    rules; raises ``StreamFailed`` at the first rejected load, which the next
+    run checks again.  Returns nothing; read the target with
     ``BatchLog(target_dir).read``."""
     run_batches(
-        stream_landing(spark, landing_dir, schema, 1),
+        stream_landing(spark, landing_dir, schema),
         f"checked_{dataset}",
         checkpoint_dir,
-        quality.checked_load_handler(rules, dataset, f"{target_dir}/{dataset}", f"{target_dir}/{dataset}_metrics"),
+        quality.checked_load_handler(rules, dataset, f"{target_dir}/{dataset}", f"{target_dir}/{dataset}_metrics", load),
     )
 
 

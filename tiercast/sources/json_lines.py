@@ -5,7 +5,7 @@ time, body).  A line *counts* when its body is exactly one complete JSON
 object; empty bodies, non-JSON text, objects cut off mid-way, trailing
 garbage and JSON values that are not objects are diverted to quarantine.
 
-Validity uses Spark's native JSON parser (``try_parse_json``).  That parser
+Validity uses Spark's native JSON parser (``from_json``).  That parser
 stops after the first complete value, so ``{}}`` would pass on its own; the
 body is therefore parsed inside an array followed by a sentinel element, and
 only a two-element array whose second element is the sentinel proves that the
@@ -33,27 +33,25 @@ _SENTINEL = "tiercast:end-of-line:7f3a9c"
 META_COLUMNS = ("file_name", "line_no", "landed_at")
 
 
-def _wrapped(body: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_SENTINEL}"]')))
+def _parts(body: Column) -> Column:
+    """The text of each value up to the sentinel, null where one is no JSON."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit("["), body, F.lit(f',"{_SENTINEL}"]')), "array<string>", strict)
 
 
 def object_variant(body="body") -> Column:
-    """The body as a VARIANT when it is one complete JSON object, else null."""
+    """The body as a VARIANT when it is one complete JSON object, else null.
+    An object that repeats a key has no VARIANT."""
     body = F.col(body) if isinstance(body, str) else body
-    wrapped = _wrapped(body)
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    complete = (
-        wrapped.isNotNull()
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL))
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-        & F.schema_of_variant(first).startswith("OBJECT<")
-    )
-    return F.when(complete, first)
+    return F.when(is_json_object(body), F.try_parse_json(body))
 
 
 def is_json_object(body="body") -> Column:
     """True when the body is exactly one complete JSON object."""
-    return F.coalesce(object_variant(body).isNotNull(), F.lit(False))
+    body = F.col(body) if isinstance(body, str) else body
+    parts = _parts(body)
+    whole = body.rlike(r"^[ \t\r\n]*\{") & (F.size(parts) == 2) & (F.try_element_at(parts, F.lit(2)) == F.lit(_SENTINEL))
+    return F.coalesce(whole & F.try_element_at(parts, F.lit(1)).isNotNull(), F.lit(False))
 
 
 def bad_line_reason(body="body") -> Column:
@@ -80,8 +78,35 @@ def parse_lines(lines: DataFrame, schema: T.StructType | str, body: str = "body"
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
     meta = [c for c in META_COLUMNS if c in lines.columns]
-    parsed = lines.where(is_json_object(body)).select(*meta, F.from_json(F.col(body), schema).alias("__j"))
-    return parsed.select(*meta, *[F.col("__j").getField(f.name).alias(f.name) for f in schema.fields])
+    good = lines.where(is_json_object(body)).withColumn("__v", F.try_parse_json(body))
+    # The last value of a repeated key counts, and VARIANT refuses such objects.
+    plain = F.from_json(F.col(body), schema)
+    fields = [F.when(F.col("__v").isNull(), plain.getField(f.name)).otherwise(_typed(_member(F.col("__v"), f.name), f.dataType)) for f in schema.fields]
+    return good.select(*meta, *[c.alias(f.name) for c, f in zip(fields, schema.fields)])
+
+
+def _member(value: Column, name: str) -> Column:
+    quoted = name.replace("\\", "\\\\").replace("'", "\\'")
+    return F.try_variant_get(value, f"$['{quoted}']", "variant")
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """``value`` as ``kind`` if that is what it was written as, else null."""
+    written = F.schema_of_variant(value)
+    if isinstance(kind, T.StructType):
+        members = [_typed(_member(value, f.name), f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(written.startswith("OBJECT<"), F.struct(*members))
+    if isinstance(kind, T.StringType):
+        fits = written == "STRING"
+    elif isinstance(kind, T.BooleanType):
+        fits = written == "BOOLEAN"
+    elif isinstance(kind, T.IntegralType):
+        fits = written == "BIGINT"
+    elif isinstance(kind, T.NumericType):
+        fits = written.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    else:
+        fits = F.lit(True)
+    return F.when(fits, F.try_variant_get(value, "$", kind.simpleString()))
 
 
 # ------------------------------------------------------------- schema discovery
@@ -91,15 +116,20 @@ _DECIMAL = re.compile(r"DECIMAL\(\d+,\s*\d+\)")
 
 def _variant_type_to_ddl(text: str) -> str:
     """Turn a ``schema_of_variant`` type string into Spark DDL: objects
-    become structs, all non-integral numbers become doubles and all-null
-    fields become strings."""
+    become structs and all non-integral numbers become doubles."""
     out = text.replace("OBJECT<", "STRUCT<")
     out = _DECIMAL.sub("DOUBLE", out)
     out = re.sub(r"\bFLOAT\b", "DOUBLE", out)
-    out = re.sub(r"\bVOID\b", "STRING", out)
     return out
 
 
+def _holds(kind: T.DataType, part: type[T.DataType]) -> bool:
+    """Whether ``kind`` is, or has somewhere inside, a type ``part``."""
+    if isinstance(kind, T.StructType):
+        return any(_holds(f.dataType, part) for f in kind.fields)
+    return _holds(kind.elementType, part) if isinstance(kind, T.ArrayType) else isinstance(kind, part)
+
+
 def discover_fields(lines: DataFrame, body: str = "body") -> T.StructType:
     """Top-level fields of the good lines with their types, in the order in
     which they tend to appear in the objects.
@@ -122,7 +152,15 @@ def discover_fields(lines: DataFrame, body: str = "body") -> T.StructType:
         .collect()
     )
     order = {r["key"]: r["p"] for r in positions}
-    fields = [f for f in merged.fields if f.dataType != T.NullType()]
+    fields = []
+    for f in merged.fields:
+        if _holds(f.dataType, T.VariantType):
+            raise SchemaChanged(f"field {f.name!r} arrived with more than one type")
+        if not _holds(f.dataType, T.NullType):
+            fields.append(f)
+        elif isinstance(f.dataType, T.StructType):
+            known = [m for m in f.dataType.fields if not _holds(m.dataType, T.NullType)]
+            fields += [T.StructField(f.name, T.StructType(known))] if known else []
     fields.sort(key=lambda f: (order.get(f.name, 1e9), f.name))
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in fields])
 

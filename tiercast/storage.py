@@ -143,24 +143,9 @@ def new_run_dir(root: str, name: str) -> str:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and staged tables.
-
-    It is read from ``spark.checkpoint.dir``.  Only on a local master, where
-    no shared folder is needed, is a private temporary one created when the
-    setting is missing; on a cluster a missing setting is an error, since a
-    machine-local folder would not survive the loss of an executor.
-    """
+    """The shared folder the cluster names for checkpoints and staged tables,
+    from the session's ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext._jsc.sc().conf().get("spark.checkpoint.dir", "") or None
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="tiercast-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root

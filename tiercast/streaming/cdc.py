@@ -18,7 +18,6 @@ Layout below a target folder:
 
 from __future__ import annotations
 
-import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,13 +69,12 @@ def scd2_handler(spec: cdc.ChangeSpec, target_dir: str, set_aside: bool = True):
             return
         if set_aside:
             _set_aside(batch, spec, target_dir, batch_id)
-        batch_spec = _within_one_arrival(batch, spec)
         # The applicable and accepted changes feed both writes; keep them
         # rather than recomputing their shuffles for each write.  A lost
         # cached block is recomputed from the batch's files and the
         # committed state it was derived from.
-        valid = cdc.applicable_changes(batch, batch_spec, per_arrival=True).persist()
-        step = cdc.scd2_apply_changes(state.before(spark, batch_id), valid, batch_spec)
+        valid = cdc.applicable_changes(batch, spec, per_arrival=True).persist()
+        step = cdc.scd2_apply_changes(state.before(spark, batch_id), valid, spec)
         shared = [df.persist() for df in step.shared()]
         try:
             closed.write(step.closed, batch_id)
@@ -89,21 +87,6 @@ def scd2_handler(spec: cdc.ChangeSpec, target_dir: str, set_aside: bool = True):
     return apply
 
 
-def _within_one_arrival(batch: DataFrame, spec: cdc.ChangeSpec) -> cdc.ChangeSpec:
-    """The spec to apply to one micro-batch.
-
-    When the batch holds a single arrival batch (the usual case: one load
-    per trigger), there are no earlier arrivals inside it, so the ordering
-    of arrivals within the batch - three shuffles - is skipped and only the
-    stored per-key sequences are compared against.  One small aggregate of
-    the arrival column decides.
-    """
-    if spec.arrival is None:
-        return spec
-    lo, hi = batch.agg(F.min(spec.arrival), F.max(spec.arrival)).first()
-    return dataclasses.replace(spec, arrival=None) if lo == hi else spec
-
-
 def read_scd2(spark: SparkSession, target_dir: str) -> DataFrame | None:
     """Closed versions plus the open ones."""
     state = BatchState(f"{target_dir}/state").current(spark)
@@ -135,8 +118,11 @@ def read_spliced(spark: SparkSession, target_dir: str) -> DataFrame | None:
     return BatchState(f"{target_dir}/history").current(spark)
 
 
-def merge_handler(keys: Sequence[str], order_by: Sequence[str], target_dir: str, skip_null_keys: bool = True):
-    """Per batch keep each key's greatest row and merge it unconditionally."""
+def merge_handler(keys: Sequence[str], order_by: Sequence[str], target_dir: str, load: str, skip_null_keys: bool = True):
+    """Keep each key's greatest row by ``order_by`` of its last ``load``.
+
+    A stored row knows its load, so a load may arrive in several files or
+    micro-batches and still counts as one."""
     state = BatchState(f"{target_dir}/state")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -147,7 +133,8 @@ def merge_handler(keys: Sequence[str], order_by: Sequence[str], target_dir: str,
         if skip_null_keys:
             for k in keys:
                 rows = rows.where(F.col(k).isNotNull())
-        state.commit(cdc.upsert_latest(state.before(spark, batch_id), rows, keys, order_by), batch_id)
+        stored = state.before(spark, batch_id)
+        state.commit(cdc.latest_by_arrival(rows if stored is None else stored.unionByName(rows), keys, load, order_by), batch_id)
 
     return apply
 

@@ -25,12 +25,15 @@ from tiercast.streaming.runner import finish, finish_all
 
 _TARGET_FILE = "_target.json"
 _FLOW_DIR = re.compile(r"^flow=([A-Za-z0-9_]+)$")
-_SAFE = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+_SAFE = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
-def create_target(spark: SparkSession, target_dir: str, comment: str = "", columns: Sequence[str] | None = None) -> None:
+def create_target(
+    spark: SparkSession, target_dir: str, comment: str = "", columns: Sequence[str] | None = None, schema: StructType | None = None
+) -> None:
     """Declare an empty target for flows to fill.
 
+    With ``schema`` the target reads as rows of these columns from the start.
     ``columns`` optionally fixes the column order of the target; columns
     brought by flows and not declared are appended as they arrive.
     """
@@ -39,6 +42,8 @@ def create_target(spark: SparkSession, target_dir: str, comment: str = "", colum
     meta["comment"] = comment or meta.get("comment", "")
     if columns is not None:
         meta["columns"] = list(columns)
+    if schema is not None:
+        meta["schema"] = schema.jsonValue()
     storage.write_marker(spark, f"{target_dir}/{_TARGET_FILE}", json.dumps(meta))
 
 
@@ -52,7 +57,7 @@ def start_append_flow(
 
     The run is triggered: it consumes what is available and stops.
     """
-    if not _SAFE.match(flow):
+    if not _SAFE.fullmatch(flow):
         raise ValueError(f"flow name {flow!r} is not identifier-safe")
     return (
         source.writeStream.format("parquet")
@@ -97,7 +102,13 @@ def read_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
     flow lacks is null for its rows."""
     meta_text = storage.read_marker(spark, f"{target_dir}/{_TARGET_FILE}")
     meta = json.loads(meta_text) if meta_text else {}
-    frames = [spark.read.parquet(f"{target_dir}/flow={f}") for f in flows_of(spark, target_dir)]
+    frames = [spark.createDataFrame([], StructType.fromJson(meta["schema"]))] if "schema" in meta else []
+    # A flow's folder without a commit has no arrivals yet, and no columns.
+    frames += [
+        spark.read.parquet(f"{target_dir}/flow={f}")
+        for f in flows_of(spark, target_dir)
+        if storage.list_children(spark, f"{target_dir}/flow={f}/_spark_metadata")
+    ]
     if not frames:
         return None
     union = frames[0]
@@ -126,7 +137,7 @@ def parse_suffixes(setting: str | Sequence[str] | None) -> list[str]:
     else:
         suffixes = list(setting)
     for s in suffixes:
-        if not isinstance(s, str) or not re.match(r"^[A-Za-z0-9_]+$", s):
+        if not isinstance(s, str) or not re.fullmatch(r"[A-Za-z0-9_]+", s):
             raise ValueError(f"suffix {s!r} is not identifier-safe")
     if len(set(suffixes)) != len(suffixes):
         raise ValueError(f"duplicate suffixes in {suffixes!r}")

@@ -30,9 +30,10 @@ class BatchLog:
     def is_written(self, spark: SparkSession, batch_id: int) -> bool:
         return storage.exists(spark, f"{self.path(batch_id)}/_SUCCESS")
 
-    def write(self, df: DataFrame, batch_id: int) -> bool:
-        """Write the rows of one batch unless that batch already committed."""
-        if self.is_written(df.sparkSession, batch_id):
+    def write(self, df: DataFrame, batch_id: int, replace: bool = False) -> bool:
+        """Write the rows of one batch unless that batch already committed;
+        with ``replace`` write them in any case."""
+        if not replace and self.is_written(df.sparkSession, batch_id):
             return False
         df.write.mode("overwrite").parquet(self.path(batch_id))
         return True

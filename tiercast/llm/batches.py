@@ -15,6 +15,10 @@ SLICE_BYTES = 4 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_STOP = np.zeros(256, bool)
+_STOP[list(b".,;:!?")] = True
 
 
 def raw(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +52,8 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterat
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Where a run of white space follows a character that surely is none.
+    """Where a run of white space follows a character that surely is none, and
+    where a stop or comma follows an ASCII letter.
 
     The split rules of the word-level and byte-level vocabularies start a new
     token at each of these places whatever stands around it, so the parts
@@ -62,7 +67,7 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     before = [data[np.maximum(at - k, 0)] for k in (1, 2, 3, 4)]
     sure = (before[0] > 0x20) & (before[0] < 0x7F)
     sure |= (before[0] >= 0x80) & ((before[1] >= 0xC3) | (before[2] >= 0xE4) | (before[3] >= 0xF0))
-    return at[sure]
+    return np.concatenate([at[sure], np.flatnonzero(_STOP[data[1:]] & _LETTER[data[:-1]]) + 1])
 
 
 def spread(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tiercast.llm.batches import cut, raw, safe_cuts, spread, with_text_columns
-from tiercast.llm.encoding import Encoder, load_tokenizer
+from tiercast.llm.encoding import encoder, load_tokenizer
 
 _GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
 
@@ -51,7 +51,7 @@ class ChunkEncoder:
     """Token ids of whole texts, each distinct chunk and join encoded once."""
 
     def __init__(self, path: str, bits: int = 9):
-        self.encode, self.bits = Encoder(path), bits
+        self.encode, self.bits = encoder(path), bits
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts, first = parts_of(texts, self.bits)

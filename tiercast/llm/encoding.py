@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -39,7 +40,7 @@ class WordIds:
     of word number i.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 600_000):
         self.encode, self.most = encode, most
         self._forget()
 
@@ -60,6 +61,12 @@ class WordIds:
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
 
+@cache
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a worker, which so share its words."""
+    return Encoder(path)
+
+
 class Encoder:
     """Token ids of whole texts, as the tokenizers library gives them."""
 

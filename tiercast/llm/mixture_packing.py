@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiercast.llm.batches import slices, strings
-from tiercast.llm.encoding import Encoder
+from tiercast.llm.encoding import encoder
 
 # Text bytes for each packer: its texts and tokens are in memory together.
 PACKER_BYTES = 12 << 20
@@ -160,7 +160,7 @@ def pack(
         # In a fixed order, so that a task that runs again gives the same rows.
         rows = rows.sort_by([("source", "ascending"), ("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
         queue = queue.sort_by("source")
-        encode = _encoder(tokenizer)
+        encode = encoder(tokenizer)
         ids, lengths = [], []
         for batch in rows.to_batches():
             for part in slices(batch, "text"):
@@ -181,13 +181,3 @@ def pack(
     # New names set the queues apart from the rows that they were computed from.
     queues = queues.toDF("queue_packer", "source", "share", "credit")
     return base.groupBy("packer").cogroup(queues.groupBy("queue_packer")).applyInArrow(fill, schema)
-
-
-_ENCODERS: dict[str, Encoder] = {}
-
-
-def _encoder(path: str) -> Encoder:
-    """One encoder for all packers that a worker fills."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = Encoder(path)
-    return _ENCODERS[path]

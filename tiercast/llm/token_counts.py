@@ -29,6 +29,9 @@ def lone_tokens(tokenizer: str) -> frozenset[str]:
     return frozenset(t for t in load_tokenizer(tokenizer).get_vocab(with_added_tokens=False) if len(model.tokenize(t)) == 1)
 
 
+_KNOWN: dict[str, dict[bytes, int]] = {}
+
+
 class Counter:
     """The number of tokens of each text; counts of up to ``most`` words are kept."""
 
@@ -36,7 +39,8 @@ class Counter:
         self.tokenizer, self.lone, self.most = load_tokenizer(path), lone, most
         self.split, self.merge = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[bytes, int] = {}
+        # Shared by the tasks of a worker.
+        self.known = _KNOWN.setdefault(path, {})
 
     def word(self, word: str) -> int:
         if any(s in word for s in self.special):
@@ -47,7 +51,7 @@ class Counter:
         words, first = words_of(texts)
         distinct = words.dictionary.to_pylist()
         if len(self.known) + len(distinct) > self.most:
-            self.known = {}
+            self.known.clear()
         known = self.known
         for w in distinct:
             if w not in known:

@@ -40,7 +40,7 @@ class WordIds:
     of word number i.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 1_000_000):
         self.encode, self.most = encode, most
         self._forget()
 

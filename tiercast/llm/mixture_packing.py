@@ -55,8 +55,8 @@ def deal(left: np.ndarray, shares: np.ndarray, credit: np.ndarray, sizes: list[i
             weight = (left > 0).astype(float)
         earned = size * weight / weight.sum()
         credit += earned
-        # A source that is behind catches up with twice its share at most.
-        take = np.minimum(left, np.clip(credit, 0, 2 * earned + 1).astype(np.int64))
+        # A source that is behind or ahead still gets half to twice its share.
+        take = np.minimum(left, np.clip(credit, earned / 2, 2 * earned + 1).astype(np.int64))
         order = np.argsort(take - credit, kind="stable")
         missing = size - int(take.sum())
         if missing > 0:

@@ -150,8 +150,9 @@ def regional_fan_in(spark, north_landing, north_schema, south_landing, south_sch
     """Create ``total_sales`` and run the north and south append flows
     concurrently; returns the union of all flows."""
     if not storage.exists(spark, target_dir):
-        regional = [*north_schema.fields, *(f for f in south_schema.fields if f.name not in north_schema.names)]
-        flows.create_target(spark, target_dir, "All regional sales", schema=StructType(regional))
+        fields = {f.name: f for f in [*south_schema.fields, *north_schema.fields]}
+        order = flows.merged_columns([north_schema.names, south_schema.names])
+        flows.create_target(spark, target_dir, "All regional sales", schema=StructType([fields[c] for c in order]))
     flows.run_flows(
         {
             "north": stream_landing(spark, north_landing, north_schema),

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tiercast.llm.chunk_encoding import encode_and_decode
-from tiercast.llm.encoding import load_tokenizer
+from tiercast.llm.encoding import load_tokenizer, word_encoder
 from tiercast.llm.mixture_packing import pack, window_sizes
 from tiercast.llm.token_counts import count_tokens
 
@@ -42,6 +42,17 @@ def ids(path, text):
     return load_tokenizer(path).encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_encode_as_the_library_does():
+    library = load_tokenizer(WORDS)
+    known = [t.removesuffix("</w>") for t in library.get_vocab()]
+    words = [*known, *[f"\n {w}ing" for w in known], *TEXTS[1:], "Ünïcödé", "STRASSE ß", "a" * 64, "ab" * 40, "it's", "a1b", "µ", "e\u0301"]
+    ids, lengths = word_encoder(WORDS)(words)
+    want = [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
+    assert lengths.tolist() == [len(w) for w in want]
+    assert ids.tolist() == [i for w in want for i in w]
+    assert [len(x) for x in word_encoder(WORDS)([])] == [0, 0]
+
+
 def test_counts_are_those_of_the_library(docs):
     found = {r.doc_id: r for r in count_tokens(docs, BYTES).collect()}
     for i, text in enumerate(TEXTS):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tiercast.llm.batches import cut, raw, safe_cuts, spread, with_text_columns
-from tiercast.llm.encoding import encoder, load_tokenizer
+from tiercast.llm.encoding import byte_alphabet, encoder, load_tokenizer
 
 _GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
 
@@ -64,11 +64,7 @@ class ChunkEncoder:
 def token_bytes(path: str) -> pa.Array:
     """The bytes that each id of a byte-level vocabulary stands for."""
     tokenizer = load_tokenizer(path)
-    # The byte alphabet: printable Latin-1 characters stand for themselves,
-    # the other bytes for the characters from 256 on, in order.
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    byte = byte_alphabet()
     added = {i: t.content for i, t in tokenizer.get_added_tokens_decoder().items()}
     size = tokenizer.get_vocab_size()
     return pa.array([added[i].encode() if i in added else bytes(byte[c] for c in tokenizer.id_to_token(i)) for i in range(size)], pa.binary())

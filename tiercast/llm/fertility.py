@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from tiercast.llm.batches import SPACE, raw, spread, sums, with_text_columns
-from tiercast.llm.encoding import WordIds
+from tiercast.llm.encoding import WordIds, flat
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # The measures, and how far from the middle half of a language's documents a
@@ -92,7 +92,7 @@ def measure(docs: DataFrame, vocabulary: str, text: str = "text", keep: Sequence
     def start():
         pieces = SentencePieceProcessor(model_file=vocabulary)
         is_byte = np.array([pieces.is_byte(i) or pieces.is_unknown(i) for i in range(pieces.get_piece_size())])
-        known = WordIds(lambda words: pieces.encode(words, num_threads=1))
+        known = WordIds(lambda words: flat(pieces.encode(words, num_threads=1)))
 
         def columns(texts):
             lists = pc.ascii_split_whitespace(texts)

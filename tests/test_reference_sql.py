@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from tiercast.plans import contacts, landing, products, quality, sales
+from tiercast.plans import contacts, landing, marts, products, quality, sales
 from tiercast.plans.reference_sql import load
 
 CASES = [
@@ -43,6 +43,8 @@ CASES = [
     (products.price_late_changes, "store_price_late_changes"),
     (products.history_audit, "no_history_violations"),
     (products.twin_consistency, "no_twin_differences"),
+    (marts.customer_profile, "customer_profile"),
+    (marts.monthly_category_revenue, "monthly_category_revenue"),
 ]
 
 

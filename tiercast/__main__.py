@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tiercast.plans import contacts, landing, products, quality, sales, update
+from tiercast.plans import contacts, landing, marts, products, quality, sales, update
 
 JOBS = {
     "sales-layers": sales.sales_layers,
@@ -44,6 +44,8 @@ JOBS = {
     "sales-at-product-version": products.sales_at_product_version,
     "products-as-of": products.product_snapshot_as_of,
     "bad-landed-lines": landing.malformed_lines,
+    "customer-profile": marts.customer_profile,
+    "monthly-category-revenue": marts.monthly_category_revenue,
     "update-all": update.all_datasets_update,
 }
 

@@ -16,6 +16,7 @@ terms of arrival order, not of how loads were grouped into runs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,54 +169,45 @@ def sales_with_store_price(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def version_at(history: DataFrame, probes: DataFrame, key: str, at: str) -> DataFrame:
-    """For distinct ``(key, at)`` probes, the version valid at ``at``:
-    ``__start_at <= at < __end_at`` (an open end is unbounded), so
-    zero-length versions never match.  Adds a ``version`` struct column."""
+def with_product_at(rows: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``product``: ``updated_at`` and ``columns`` of the product's state
+    at the start of the day ``date``.
+
+    That is its newest change by then, whenever it arrived; null if there is
+    none, if it is a delete, and for rows without a product or a date.  The
+    look-up runs once for each product and day, not for each row.
+    """
+    known, _ = cdc.split_rejected(changes, PRODUCTS)
+    known = known.withColumn("__gone", PRODUCTS.is_delete())
+    days = rows.select("product_id", "date").dropna().distinct().withColumn("__at", F.col("date").cast("timestamp_ntz"))
     found = last_at_or_before(
-        probes,
-        history,
-        [key],
-        probe_time=at,
-        version_time="__start_at",
-        version_value=F.struct(*[F.col(c) for c in history.columns]),
-        output="__v",
-        version_tiebreak=F.struct(F.col("__end_at").isNull(), F.col("__end_at")),
+        days,
+        known,
+        ["product_id"],
+        probe_time="__at",
+        version_time="updated_at",
+        version_value=F.struct("__gone", F.struct("updated_at", *columns).alias("state")),
+        output="__newest",
+        version_tiebreak=F.col("change_id"),
+        spread_unit="month",
     )
-    covers = F.col("__v").isNotNull() & (
-        F.col("__v").getField("__end_at").isNull() | (F.col(at) < F.col("__v").getField("__end_at"))
-    )
-    return found.withColumn("version", F.when(covers, F.col("__v"))).drop("__v")
+    product = F.when(~F.col("__newest.__gone"), F.col("__newest.state"))
+    return rows.join(found.select("product_id", "date", product.alias("product")), ["product_id", "date"], "left")
 
 
 def sales_at_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each dated sale with the product version valid at the start of the
-    sale day.
-
-    The as-of look-up runs once per distinct (product, day) rather than per
-    sale, then joins back on that pair, so the cost follows the number of
-    product-days, not the number of sales.
-    """
-    feed = read_table(
-        spark, source_dir, "product_changes", ["change_id", "product_id", "updated_at", "op", "product_name", "price", "load_no"]
-    )
-    history = cdc.scd2_spliced(feed, PRODUCTS).select("product_id", "__start_at", "__end_at", "product_name", "price")
-    sales = (
-        read_table(spark, source_dir, "sales_raw", ["sale_id", "product_id", "date"])
-        .withColumn("date", parse_strict_date("date"))
-        .where(F.col("product_id").isNotNull() & F.col("date").isNotNull())
-        .withColumn("__t", F.to_timestamp_ntz(F.col("date").cast("string")))
-    )
-    probes = sales.select("product_id", "__t").distinct()
-    found = version_at(history, probes, "product_id", "__t").select(
+    sale day."""
+    changes = read_table(spark, source_dir, "product_changes", ["change_id", "product_id", "updated_at", "op", "product_name", "price"])
+    sales = read_table(spark, source_dir, "sales_raw", ["sale_id", "product_id", "date"]).withColumn("date", parse_strict_date("date"))
+    dated = sales.where(F.col("product_id").isNotNull() & F.col("date").isNotNull())
+    return with_product_at(dated, changes, ["product_name", "price"]).select(
+        "sale_id",
         "product_id",
-        "__t",
-        F.col("version").getField("__start_at").alias("version_start"),
-        F.col("version").getField("product_name").alias("product_name"),
-        F.col("version").getField("price").alias("list_price"),
-    )
-    return sales.join(found, on=["product_id", "__t"], how="left").select(
-        "sale_id", "product_id", "date", "version_start", "product_name", "list_price"
+        "date",
+        F.col("product.updated_at").alias("version_start"),
+        "product.product_name",
+        F.col("product.price").alias("list_price"),
     )
 
 
@@ -227,25 +219,15 @@ def _instant(t: dt.datetime) -> Column:
 SNAPSHOT_INSTANT = dt.datetime(2024, 1, 1)
 
 
-def snapshot_as_of(history: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Each product's version valid at ``as_of``."""
-    t = _instant(as_of)
-    valid = (F.col("__start_at") <= t) & (F.col("__end_at").isNull() | (t < F.col("__end_at")))
-    return history.where(valid).select(
-        "product_id", "change_id", "product_name", "category", "price", "status", "__start_at"
-    )
-
-
 def product_snapshot_as_of(spark: SparkSession, source_dir: str, as_of: dt.datetime = SNAPSHOT_INSTANT) -> DataFrame:
-    feed = read_table(
-        spark,
-        source_dir,
-        "product_changes",
-        ["change_id", "product_id", "updated_at", "op", "product_name", "category", "price", "status", "load_no"],
+    """Each product's version valid at ``as_of``: its newest change by then,
+    unless that is a delete."""
+    columns = ["change_id", "product_id", "updated_at", "op", "product_name", "category", "price", "status"]
+    by_then = read_table(spark, source_dir, "product_changes", columns).where(F.col("updated_at") <= _instant(as_of))
+    state = cdc.current_state(cdc.split_rejected(by_then, PRODUCTS)[0], PRODUCTS)
+    return state.where(~F.col(cdc.DELETED)).select(
+        "product_id", "change_id", "product_name", "category", "price", "status", F.col("updated_at").alias("__start_at")
     )
-    return snapshot_as_of(cdc.scd2_spliced(feed, PRODUCTS), as_of)
-
-
 
 
 def price_history_audit(spark: SparkSession, source_dir: str) -> DataFrame:

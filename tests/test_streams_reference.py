@@ -95,6 +95,13 @@ def test_merges_per_load(spark, zones, con, scratch):
     _check(out, con, "sale_upsert_last_load")
 
 
+def test_sales_enriched_on_arrival(spark, zones, con, scratch, data_dir):
+    zone, schema = zones["sales_raw"]
+    changes = spark.read.parquet(f"{data_dir}/sf0.001/product_changes.parquet")
+    out = streams.enrich_sales_on_arrival(spark, zone, schema, changes, scratch, f"{scratch}/ck", 10)
+    _check(out, con, "sales_enriched_on_arrival")
+
+
 def test_checked_loads(spark, zones, con, scratch):
     zone, schema = zones["product_changes"]
     try:

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions import parse_strict_date
@@ -195,6 +195,25 @@ def with_product_at(rows: DataFrame, changes: DataFrame, columns: Sequence[str])
     return rows.join(found.select("product_id", "date", product.alias("product")), ["product_id", "date"], "left")
 
 
+def with_product_on_arrival(rows: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``product``: ``columns`` of the product's state as it was known when
+    the row's load arrived.
+
+    That is the change with the greatest sequence among those that came with
+    this ``load_no`` or an earlier one; null if there is none, if it is a
+    delete, and for rows without a product.
+    """
+    known, _ = cdc.split_rejected(changes, PRODUCTS)
+    newest = F.struct(*PRODUCTS.sequence, PRODUCTS.is_delete().alias("gone"), F.struct(*columns).alias("state"))
+    # One row at most for each product and load, so that no product's list is long.
+    by_load = known.groupBy("product_id", "load_no").agg(F.max_by(newest, PRODUCTS.seq()).alias("newest"))
+    asked = rows.select("product_id", "load_no").dropna().distinct().withColumn("asked", F.lit(True))
+    so_far = Window.partitionBy("product_id").orderBy("load_no")
+    both = by_load.join(asked, ["product_id", "load_no"], "full_outer").withColumn("newest", F.max("newest").over(so_far))
+    product = F.when(~F.col("newest.gone"), F.col("newest.state"))
+    return rows.join(both.where("asked").select("product_id", "load_no", product.alias("product")), ["product_id", "load_no"], "left")
+
+
 def sales_at_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each dated sale with the product version valid at the start of the
     sale day."""

@@ -20,7 +20,7 @@ from tiercast.functions import marked_up, parse_strict_date, strict_date_sql
 from tiercast.operators import refresh
 from tiercast.operators.quality import Rule
 from tiercast.plans import sales
-from tiercast.plans.products import PRODUCTS
+from tiercast.plans.products import PRODUCTS, with_product_on_arrival
 from tiercast.sources import json_files, json_lines
 from tiercast.sources.tables import stream_landing
 from tiercast.streaming import aggregates, flows, ingest, quality
@@ -249,6 +249,25 @@ def microbatch_merge(
     return cdc_stream.read_merged(spark, target_dir)
 
 
+def enrich_sales_on_arrival(spark, landing_dir, schema, changes: DataFrame, target_dir, checkpoint_dir, files_per_trigger=None):
+    """Store each sale with the name, category and price that its product had
+    as far as known when the sale's load arrived.
+
+    ``changes`` is the product change feed.  Stored rows are never revised, and
+    changes of later loads do not count, so it makes no difference when a load
+    is processed, or how often.
+    """
+    log = BatchLog(target_dir)
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        known = with_product_on_arrival(batch, changes, ["product_name", "category", "price"])
+        columns = ["sale_id", "product_id", "revenue", "ingested_at", "load_no", "product.product_name", "product.category"]
+        log.write(known.select(*columns, F.col("product.price").alias("list_price")), batch_id)
+
+    run_batches(stream_landing(spark, landing_dir, schema, files_per_trigger), "sales_enriched", checkpoint_dir, enrich)
+    return log.read(spark)
+
+
 # ------------------------------------------------------------------- quality
 
 

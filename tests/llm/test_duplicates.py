@@ -70,6 +70,13 @@ def test_lines_of_one_site_only(spark):
     assert drop_site_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_of_small_sites(spark):
+    rows = [(i, f"Menu\nown {i}" + "\nmore" * (i < 2), "small") for i in range(5)] + [(10 + i, f"Menu\nother {i}", "two pages") for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in drop_site_lines(docs).collect()}
+    assert found == {0: "own 0\nmore", 1: "own 1\nmore", 2: "own 2", 3: "own 3", 4: "own 4", 10: "Menu\nother 0", 11: "Menu\nother 1"}
+
+
 @pytest.mark.parametrize("page", [128, 16])
 def test_search_matches_brute_force(spark, page, monkeypatch):
     monkeypatch.setattr(metric_tree, "TREE_ROWS", 300)

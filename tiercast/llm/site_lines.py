@@ -7,12 +7,25 @@ pages.  Everything here is DataFrame expressions; lines are counted by a
 
 from __future__ import annotations
 
+from math import ceil, log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.llm.tables import stored
 
 
+# How sure the pages must make it that a line's part of them exceeds the ratio.
+CONFIDENCE = 0.995
+
+
+def fewest_pages(ratio: float) -> int:
+    """The fewest pages that can show that a line is boilerplate: all of so many
+    pages have a line that stands on the part ``ratio`` of pages only with a
+    probability of less than 1 - ``CONFIDENCE``."""
+    return max(2, ceil(log(1 - CONFIDENCE) / log(ratio))) if 0 < ratio < 1 else 2
+
+
 def _line_key(line: Column) -> Column:
     """Equal for lines that differ in white space at their ends only; null
     for a blank line."""
@@ -20,14 +33,16 @@ def _line_key(line: Column) -> Column:
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
-def site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.08, min_pages: int = 10) -> DataFrame:
+def site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.08, min_pages: int | None = None) -> DataFrame:
     """The boilerplate of each site: ``site`` and ``lines``, their hashes.
 
     Pages of one site with equal texts count as one page, so that copies of a
     page do not make its lines boilerplate.  A line must stand on at least
-    ``min_pages`` pages.  The list of a site is bounded: it has at most the
+    ``min_pages`` pages, by default ``fewest_pages(ratio)``, which is 3 for the
+    default ratio; on larger sites the ratio alone decides.  The list of a site is bounded: it has at most the
     lines of an average page, divided by ``ratio``.
     """
+    min_pages = fewest_pages(ratio) if min_pages is None else min_pages
     pages = docs.select(docs[site].alias("site"), F.xxhash64(docs[text]).alias("page"), docs[text].alias("text")).where(F.col("text").isNotNull())
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
     lines = pages.select("site", "page", F.explode(F.transform(F.split("text", "\n"), _line_key)).alias("line")).where(F.col("line").isNotNull())
@@ -37,7 +52,7 @@ def site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
     return often.groupBy("site").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_site_lines(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.08, min_pages: int = 10) -> DataFrame:
+def drop_site_lines(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.08, min_pages: int | None = None) -> DataFrame:
     """``docs`` with its sites' boilerplate lines taken out of ``text``.
 
     All rows and columns stay, with ``n_lines_dropped`` added (replacing a

@@ -3,6 +3,7 @@
 import os
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -55,6 +56,20 @@ def test_unusual_text_has_high_perplexity(spark):
     assert judge_quality(docs.limit(0), labels).count() == 0
 
 
+def test_rare_languages_keep_their_clean_texts(spark):
+    pick = np.random.default_rng(2)
+    rows = [(i, sentence(pick), "en") for i in range(300)] + [(300 + i, sentence(pick), "fr") for i in range(60)]
+    # Made-up texts in a language that no trusted text is in, and junk.
+    rows += [(400, "zzyx qovj wuxk " * 9, "xx"), (401, "XQ## ZZ%% " * 40, "fr")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    # Few texts in French are trusted, and two held-out ones say little about the others.
+    fresh = [i for i in range(300, 360) if crc32(str(i).encode()) % 3 == 1][:2]
+    labels = spark.createDataFrame([(i, 1) for i in [*range(300), *fresh]], "doc_id long, quality int")
+    found = {r.doc_id: r.good_quality for r in judge_quality(docs, labels).collect()}
+    assert sum(found[i] for i in range(300, 360)) >= 57
+    assert found[400] and not found[401]
+
+
 def test_misspelt_insults_are_found(spark):
     pick = np.random.default_rng(0)
     # Made-up insults; the last spelling is in no training text.

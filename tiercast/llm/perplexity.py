@@ -136,6 +136,22 @@ def _steady(usual: str) -> F.Column:
     return (own + STEADY * F.log2(F.col(usual))) / (F.col("n_read") + STEADY)
 
 
+def _bounds(scores: DataFrame, quantile: float) -> DataFrame:
+    """The usual perplexity of each language (``__of``) and the most that
+    passes, from texts of which those marked ``__fresh`` set the threshold."""
+    # In fewer texts than this the quantile is just their maximum.
+    enough = F.count_if(F.col("__fresh")) * (1 - quantile) > 1 - 1e-9
+    trusted = F.percentile_approx(F.when(F.col("__fresh"), F.col("perplexity")), 0.5)
+    usual = scores.groupBy("__of").agg(F.when(enough, trusted).otherwise(F.percentile_approx("perplexity", 0.5)).alias("__usual"), enough.alias("__enough"))
+    fresh = scores.where("__fresh").withColumnRenamed("__of", "__in").join(usual, F.col("__in").eqNullSafe(F.col("__of")))
+    fresh = fresh.select("__in", (_steady("__usual") - F.log2("__usual")).alias("__above"))
+    most = F.percentile_approx("__above", quantile, 10000)
+    own = fresh.groupBy("__in").agg(most.alias("__own"))
+    found = usual.join(own, F.col("__of").eqNullSafe(F.col("__in")), "left").crossJoin(fresh.agg(most.alias("__all")))
+    above = F.when(F.col("__enough"), F.col("__own")).otherwise(F.col("__all"))
+    return found.select("__of", "__usual", (F.log2("__usual") + above).alias("__most"))
+
+
 def judge_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -151,9 +167,11 @@ def judge_quality(
     Trusted texts are those that ``labels`` (``doc_id``, ``label``) marks with
     1.  Two thirds of them, by a checksum of the id, train the model; of the
     others, which it has not seen, ``quantile`` in each language must pass, and
-    that sets the language's threshold.  A null language is one of its own; one
-    without such texts has the threshold of all together, and without any
-    trusted text everything passes.  Null and empty texts pass.  Columns of
+    that sets the language's threshold.  In a language with too few of them for
+    that quantile, or none, a text may exceed the median of the language's own
+    documents by as much as trusted texts of all languages exceed theirs.  A
+    null language is one of its own.  Without any trusted text everything
+    passes.  Null and empty texts pass.  Columns of
     these names are replaced.
     """
     keep = list(docs.columns if keep is None else keep)
@@ -164,15 +182,12 @@ def judge_quality(
     model = docs.sparkSession.sparkContext.broadcast(learn_language(texts))
 
     scores = with_perplexity(docs.select(docs[doc_id].alias("__doc"), docs[lang].alias("__of"), docs[text].alias("text")), model, "text", ["__doc", "__of"])
-    fresh = scores.join(trusted.where(~seen), F.col("__doc") == F.col("__id")).where("n_read > 0").select("__of", "perplexity", "n_read").checkpoint()
-    usual = fresh.groupBy("__of").agg(F.percentile_approx("perplexity", 0.5).alias("__usual"))
-    usual = usual.withColumnRenamed("__of", "__in")
-    bounds = fresh.join(usual, F.col("__of").eqNullSafe(F.col("__in"))).groupBy("__of").agg(F.first("__usual").alias("__usual"), F.percentile_approx(_steady("__usual"), quantile, 10000).alias("__most"))
-    bounds = stored(bounds)
-    overall = bounds.agg(F.max("__usual"), F.max("__most")).first()
+    fresh = trusted.where(~seen)
+    scores = scores.join(fresh, F.col("__doc") == F.col("__id"), "left").where("n_read > 0")
+    scores = scores.select("__of", "perplexity", "n_read", F.col("__id").isNotNull().alias("__fresh")).checkpoint()
+    bounds = stored(_bounds(scores, quantile))
 
     scored = with_perplexity(docs.withColumn("__lang", docs[lang]), model, text, [*keep, "__lang"])
     judged = scored.join(bounds, F.col("__lang").eqNullSafe(F.col("__of")), "left")
-    judged = judged.withColumn("__usual", F.coalesce("__usual", F.lit(overall[0]), F.lit(1.0))).withColumn("__most", F.coalesce("__most", F.lit(overall[1]), F.lit(float("inf"))))
-    good = (F.col("n_read") == 0) | (_steady("__usual") <= F.col("__most"))
+    good = (F.col("n_read") == 0) | F.col("__most").isNull() | (_steady("__usual") <= F.col("__most"))
     return judged.withColumn("good_quality", good).drop("__lang", "__of", "__usual", "__most", "n_read")

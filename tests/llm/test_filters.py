@@ -8,6 +8,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from tiercast.llm import word_model
 from tiercast.llm.fertility import COUNTS, apply_rules
 from tiercast.llm.perplexity import judge_quality
 from tiercast.llm.toxicity import learn_toxicity, with_toxicity
@@ -56,6 +57,23 @@ def test_unusual_text_has_high_perplexity(spark):
     assert judge_quality(docs.limit(0), labels).count() == 0
 
 
+def test_words_count_in_every_script(spark, monkeypatch):
+    pick = np.random.default_rng(4)
+    known = "дом река свет утро зелёный маленький идёт перед".split()
+    texts = [" ".join(pick.choice(known, 60)) for _ in range(90)]
+    # Made-up junk: the same letters in words of the same lengths.
+    letters = np.array(list(texts[0].replace(" ", "")))
+    texts.append(" ".join("".join(pick.choice(letters, len(w))) for w in texts[0].split()))
+    docs = spark.createDataFrame([(i, t, "ru") for i, t in enumerate([*texts, texts[1]])], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(90)], "doc_id long, quality int")
+    found = {r.doc_id: r for r in judge_quality(docs, labels).collect()}
+    assert not found[90].good_quality and sum(found[i].good_quality for i in range(90)) >= 88
+    assert found[91].perplexity == found[1].perplexity
+    monkeypatch.setattr(word_model, "FREQUENT", 0)
+    joined = {r.doc_id: r.perplexity for r in judge_quality(docs, labels).collect()}
+    assert joined == pytest.approx({i: r.perplexity for i, r in found.items()})
+
+
 def test_rare_languages_keep_their_clean_texts(spark):
     pick = np.random.default_rng(2)
     rows = [(i, sentence(pick), "en") for i in range(300)] + [(300 + i, sentence(pick), "fr") for i in range(60)]

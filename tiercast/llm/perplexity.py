@@ -1,8 +1,10 @@
 """Text quality as perplexity under a language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of four characters.
-Characters fall into 64 classes, so there are 64 ** 4 n-grams at most however
-large the corpus is, and the finished model has a fixed size.
+Known words and pairs of words are judged by the model of ``word_model``, which
+grows with the trusted texts.  Unknown words are judged by their spelling, with
+an interpolated modified Kneser-Ney model of four characters.  Its characters
+fall into 64 classes, so it has a fixed size; how usual each character is in its
+class counts too.
 
 Each task counts the n-grams of its trusted texts; Spark adds the counts up in
 shards by n-gram, derives the counts of the shorter n-grams, and joins every
@@ -15,13 +17,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tiercast.llm.batches import raw, slices, strings, with_text_columns
+from tiercast.llm.batches import raw, slices, strings
 from tiercast.llm.tables import stored
+from tiercast.llm.word_model import word_bits
 
 ORDER = 4
 BITS = 6
@@ -113,17 +114,39 @@ def _probabilities(size: np.ndarray, gram: np.ndarray, own: np.ndarray, rest: np
     return np.log2(likely)
 
 
-def with_perplexity(docs: DataFrame, model: Broadcast, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
-    """Add ``perplexity`` (for each character) and ``n_read``, the number of
-    characters, to ``docs``; a text without any has the perplexity 1."""
+def _codes(texts: pa.Array) -> np.ndarray:
+    return np.frombuffer(bytes(raw(texts)[0]).decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
 
-    def columns(texts):
+
+def learn_characters(trusted: DataFrame, text: str = "text") -> np.ndarray:
+    """Log2 probability of each Unicode character among those of its class."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, text):
+                found, n = np.unique(_codes(strings(part.column(text))), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(n)], names=["code", "n"])
+
+    found = trusted.select(text).mapInArrow(count, "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    n = np.ones(len(_CLASS))
+    n[found["code"].to_numpy()] += found["n"].to_numpy()
+    return np.log2(n / np.bincount(_CLASS, n)[_CLASS]).astype(np.float32)
+
+
+def text_perplexity(docs: DataFrame, trusted: DataFrame, text: str = "text") -> DataFrame:
+    """``perplexity`` (for each character) and ``n_read``, the number of
+    characters, of each distinct text, by its 64-bit hash ``text_key``; a text
+    without any has the perplexity 1."""
+    model = docs.sparkSession.sparkContext.broadcast((learn_language(trusted, text), learn_characters(trusted, text)))
+
+    def spelling(texts):
         found, ends = grams(texts)
-        bits = np.diff(np.concatenate([[0.0], np.cumsum(model.value[found], dtype=np.float64)])[ends])
-        return [2 ** (-bits / np.maximum(np.diff(ends), 1)), np.diff(ends)]
+        classes, characters = model.value
+        return classes[found] + characters[_codes(texts)], ends
 
-    fields = [T.StructField("perplexity", T.DoubleType()), T.StructField("n_read", T.LongType())]
-    return with_text_columns(docs, text, fields, lambda: columns, keep)
+    bits = word_bits(docs, trusted, spelling, text)
+    perplexity = F.when(F.col("n_read") > 0, F.pow(F.lit(2.0), -F.col("bits") / F.col("n_read"))).otherwise(1.0)
+    return bits.select("text_key", perplexity.alias("perplexity"), "n_read")
 
 
 # Short texts vary more: a text is judged as if this many characters of its
@@ -179,15 +202,17 @@ def judge_quality(
     seen = F.crc32(F.col("__id").cast("string")) % 3 != 1
     # Ids are small and even; hashing them spares sorting the texts.
     texts = docs.join(trusted.where(seen).hint("shuffle_hash"), docs[doc_id] == F.col("__id")).select(docs[text].alias("text"))
-    model = docs.sparkSession.sparkContext.broadcast(learn_language(texts))
+    found = stored(text_perplexity(docs.select(docs[text].alias("text")), stored(texts)))
 
-    scores = with_perplexity(docs.select(docs[doc_id].alias("__doc"), docs[lang].alias("__of"), docs[text].alias("text")), model, "text", ["__doc", "__of"])
-    fresh = trusted.where(~seen)
-    scores = scores.join(fresh, F.col("__doc") == F.col("__id"), "left").where("n_read > 0")
+    scores = docs.select(docs[doc_id].alias("__doc"), docs[lang].alias("__of"), F.xxhash64(docs[text]).alias("text_key")).join(found, "text_key")
+    # The model finds the texts that it has learnt from too usual.
+    scores = scores.join(trusted, F.col("__doc") == F.col("__id"), "left").where((F.col("n_read") > 0) & (F.col("__id").isNull() | ~seen))
     scores = scores.select("__of", "perplexity", "n_read", F.col("__id").isNotNull().alias("__fresh")).checkpoint()
     bounds = stored(_bounds(scores, quantile))
 
-    scored = with_perplexity(docs.withColumn("__lang", docs[lang]), model, text, [*keep, "__lang"])
+    kept = [docs[c] for c in keep if c.lower() not in ("perplexity", "good_quality")]
+    scored = docs.select(*kept, docs[lang].alias("__lang"), F.xxhash64(docs[text]).alias("__key"))
+    scored = scored.join(found.withColumnRenamed("text_key", "__found"), F.col("__key") == F.col("__found"))
     judged = scored.join(bounds, F.col("__lang").eqNullSafe(F.col("__of")), "left")
     good = (F.col("n_read") == 0) | F.col("__most").isNull() | (_steady("__usual") <= F.col("__most"))
-    return judged.withColumn("good_quality", good).drop("__lang", "__of", "__usual", "__most", "n_read")
+    return judged.withColumn("good_quality", good).drop("__lang", "__key", "__found", "__of", "__usual", "__most", "n_read")

@@ -96,3 +96,10 @@ def test_search_matches_brute_force(spark, page, monkeypatch):
     assert sorted(map(tuple, found)) == want
     none = vectors.limit(0)
     assert metric_tree.search(metric_tree.build_index(none), none, 5).count() == 0
+
+
+def test_repeated_rows_of_a_query_hide_no_match(spark):
+    rows = [(0, [1.0, 2.0])] * 8 + [(i, [1.0, 2.0]) for i in range(1, 6)]
+    vectors = metric_tree.whole_vectors(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v", 256)
+    found = metric_tree.search(metric_tree.build_index(vectors), vectors.where("vec_id = 0"), 3).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == [(1, 1), (2, 2), (3, 3)]

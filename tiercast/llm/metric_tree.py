@@ -148,8 +148,8 @@ class Tree:
                 continue
             for i in np.flatnonzero(away <= reach):
                 # Equal vectors tie, so of their ids only the smallest count.
-                own = ids[int(at[i])].values[: k + 1].to_pylist()
-                best += [(-int(scores[i]), v) for v in own if v != query_id]
+                own = ids[int(at[i])].values.to_numpy()
+                best += [(-int(scores[i]), v) for v in own[own != query_id][:k].tolist()]
             best = sorted(best)[:k]
             if len(best) == k:
                 reach = max(most + 2 * best[-1][0], 0) ** 0.5 + slack

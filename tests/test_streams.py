@@ -14,7 +14,7 @@ from tiercast.operators import cdc
 from tiercast.sources.tables import stream_landing
 from tiercast.streaming import flows
 from tiercast.streaming.runner import StreamFailed
-from tiercast.streaming.sinks import BatchLog, BatchState
+from tiercast.streaming.sinks import BatchLog, KeyedLog
 from tests.helpers import land, rows
 
 SALES_SCHEMA = "sale_id bigint, date string, revenue double, load_no int"
@@ -124,12 +124,12 @@ def test_schema_evolution(spark, scratch):
 
 def test_incremental_average_replay_and_full_refresh(spark, scratch):
     keys = ["k"]
-    state = BatchState(f"{scratch}/partials")
+    state = KeyedLog(f"{scratch}/partials", keys)
     b0 = spark.createDataFrame([(1, 10.0), (1, 20.0)], "k int, v double")
     b1 = spark.createDataFrame([(1, 60.0)], "k int, v double")
     for batch_id, b in [(0, b0), (1, b1), (1, b1)]:  # the second batch is replayed
         if not state.done(spark, batch_id):
-            state.commit(refresh.fold(state.before(spark, batch_id), refresh.partials(b, keys, F.col("v")), keys), batch_id)
+            state.commit(refresh.fold(state.before(spark, batch_id, b), refresh.partials(b, keys, F.col("v")), keys), batch_id)
     avg = refresh.finish(state.current(spark), keys).collect()[0]["average"]
     assert avg == 30.0
     rebuilt = refresh.finish(refresh.partials(b0, keys, F.col("v")), keys).collect()[0]["average"]
@@ -178,16 +178,16 @@ def test_running_totals_survive_a_crash_after_publishing(spark, scratch, monkeyp
     land(df.where("load_no = 1"), "load_no", zone)
     streams.store_running_totals(spark, zone, df.schema, f"{scratch}/t", f"{scratch}/ck")
     land(df.where("load_no = 2"), "load_no", zone)
-    real_commit = aggregates.BatchState.commit
+    real_commit = aggregates.KeyedLog.commit
 
     def commit_then_crash(self, frame, batch_id):
         real_commit(self, frame, batch_id)
         raise RuntimeError("made-up crash after the table was published")
 
-    monkeypatch.setattr(aggregates.BatchState, "commit", commit_then_crash)
+    monkeypatch.setattr(aggregates.KeyedLog, "commit", commit_then_crash)
     with pytest.raises(StreamFailed):
         streams.store_running_totals(spark, zone, df.schema, f"{scratch}/t", f"{scratch}/ck")
-    monkeypatch.setattr(aggregates.BatchState, "commit", real_commit)
+    monkeypatch.setattr(aggregates.KeyedLog, "commit", real_commit)
     out = streams.store_running_totals(spark, zone, df.schema, f"{scratch}/t", f"{scratch}/ck")
     # The replayed batch finds its version committed and counts nothing twice.
     got = sorted(((r.date.isoformat() if r.date else None, r.n_rows) for r in out.collect()), key=repr)
@@ -228,21 +228,21 @@ def test_type2_stream_replays_a_half_written_batch(spark, scratch, monkeypatch):
     df = spark.createDataFrame(data, schema)
     zone, target, ck = f"{scratch}/landing", f"{scratch}/t", f"{scratch}/ck"
     land(df, "load_no", zone)
-    real_commit = sinks.BatchState.commit
+    real_commit = sinks.KeyedLog.commit
     calls = {"n": 0}
 
     def crash_on_second_batch(self, frame, batch_id):
-        if batch_id == 1 and self.root.endswith("/state") and calls["n"] == 0:
+        if batch_id == 1 and self.changes.root.endswith("/state/changes") and calls["n"] == 0:
             calls["n"] += 1
             raise RuntimeError("made-up crash between two state writes")
         real_commit(self, frame, batch_id)
 
-    monkeypatch.setattr(sinks.BatchState, "commit", crash_on_second_batch)
+    monkeypatch.setattr(sinks.KeyedLog, "commit", crash_on_second_batch)
     with pytest.raises(StreamFailed):
         run_batches(stream_landing(spark, zone, df.schema, 1), "t2", ck, cdc_stream.scd2_handler(PRODUCTS, target))
     run_batches(stream_landing(spark, zone, df.schema, 1), "t2", ck, cdc_stream.scd2_handler(PRODUCTS, target))
     cols = ["product_id", "price", "__start_at", "__end_at", "__is_current"]
-    assert rows(cdc_stream.read_scd2(spark, target), cols) == rows(cdc.scd2_in_arrival_order(df, PRODUCTS), cols)
+    assert rows(cdc_stream.read_scd2(spark, target, PRODUCTS), cols) == rows(cdc.scd2_in_arrival_order(df, PRODUCTS), cols)
 
 
 def test_sales_stream_restart_inside_a_batch(spark, scratch, monkeypatch):

@@ -321,17 +321,6 @@ def scd2_apply_changes(state: DataFrame | None, valid: DataFrame, spec: ChangeSp
     return Scd2Step(closed=closed, state=new_state, accepted=accepted, new_versions=new_versions, first=first)
 
 
-def merge_key_sequences(stored: DataFrame | None, changes: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """Greatest sequence per key (``keys..., __seq``) over stored state and
-    applicable ``changes``; a partial aggregate, so hot keys stay cheap."""
-    keys = list(spec.keys)
-    new = changes.groupBy(*keys).agg(F.max(spec.seq()).alias(SEQ))
-    if stored is None:
-        return new
-    both = stored.select(*keys, SEQ).unionByName(new)
-    return both.groupBy(*keys).agg(F.max(SEQ).alias(SEQ))
-
-
 def scd2_splice_batch(
     history: DataFrame | None,
     logged_changes: DataFrame | None,
@@ -409,7 +398,6 @@ __all__ = [
     "scd2_apply_batch",
     "scd2_apply_changes",
     "open_versions",
-    "merge_key_sequences",
     "scd2_splice_batch",
     "upsert_latest",
     "latest_by_arrival",

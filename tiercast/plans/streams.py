@@ -26,7 +26,7 @@ from tiercast.sources.tables import stream_landing
 from tiercast.streaming import aggregates, flows, ingest, quality
 from tiercast.streaming import cdc as cdc_stream
 from tiercast.streaming.runner import finish, run_batches
-from tiercast.streaming.sinks import BatchLog, BatchState
+from tiercast.streaming.sinks import BatchLog, KeyedLog
 
 
 def _append(stream: DataFrame, path: str, checkpoint: str, name: str) -> None:
@@ -75,7 +75,7 @@ def run_sales_stream(
         f"{checkpoint_dir}/cur_sales_stream",
         name=f"cur_{view_name}",
     )
-    return aggregates.read_running_aggregate(spark, f"{target_dir}/cur_sales_stream")
+    return aggregates.read_running_aggregate(spark, f"{target_dir}/cur_sales_stream", ["date"])
 
 
 _LIVE = "_LIVE_GENERATION="
@@ -118,7 +118,7 @@ def full_refresh_sales_stream(spark, landing_dir, schema, root, files_per_trigge
 
 def read_live_gold(spark: SparkSession, root: str) -> DataFrame | None:
     g = live_generation(spark, root)
-    return None if g is None else aggregates.read_running_aggregate(spark, f"{root}/gen={g}/cur_sales_stream")
+    return None if g is None else aggregates.read_running_aggregate(spark, f"{root}/gen={g}/cur_sales_stream", ["date"])
 
 
 def store_running_totals(spark, landing_dir, schema, target_dir, checkpoint_dir, files_per_trigger=None) -> DataFrame:
@@ -134,7 +134,7 @@ def store_running_totals(spark, landing_dir, schema, target_dir, checkpoint_dir,
         checkpoint_dir,
         name="store_running_totals",
     )
-    return aggregates.read_running_aggregate(spark, target_dir)
+    return aggregates.read_running_aggregate(spark, target_dir, ["store_id", "date"])
 
 
 def bronze_append(spark, landing_dir, schema, target_dir, checkpoint_dir, files_per_trigger=None) -> DataFrame:
@@ -215,7 +215,7 @@ def product_twin_dimensions(
         f"{checkpoint_root}/products_scd2",
         cdc_stream.scd2_handler(PRODUCTS, scd2_dir, set_aside=False),
     )
-    return cdc_stream.read_scd2(spark, scd2_dir)
+    return cdc_stream.read_scd2(spark, scd2_dir, PRODUCTS)
 
 
 def read_twin_current(spark, target_dir) -> DataFrame | None:
@@ -246,7 +246,7 @@ def microbatch_merge(
         checkpoint_dir,
         cdc_stream.merge_handler(keys, order_by, target_dir, load),
     )
-    return cdc_stream.read_merged(spark, target_dir)
+    return cdc_stream.read_merged(spark, target_dir, keys)
 
 
 def enrich_sales_on_arrival(spark, landing_dir, schema, changes: DataFrame, target_dir, checkpoint_dir, files_per_trigger=None):
@@ -345,14 +345,14 @@ def store_day_rows(rows: DataFrame) -> DataFrame:
 def refresh_aggregate(spark, landing_dir, schema, target_dir, checkpoint_dir, files_per_trigger=None) -> DataFrame:
     """Per-store daily revenue statistics, folding each new load's partials
     into the stored partials; returns the finished view."""
-    state = BatchState(f"{target_dir}/partials")
+    state = KeyedLog(f"{target_dir}/partials", STORE_DAY_KEYS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         if state.done(s, batch_id):
             return
         delta = refresh.partials(store_day_rows(batch), STORE_DAY_KEYS, F.col("revenue"))
-        state.commit(refresh.fold(state.before(s, batch_id), delta, STORE_DAY_KEYS), batch_id)
+        state.commit(refresh.fold(state.before(s, batch_id, delta), delta, STORE_DAY_KEYS), batch_id)
 
     run_batches(stream_landing(spark, landing_dir, schema, files_per_trigger), "refresh_aggregate", checkpoint_dir, apply)
     return store_day_view(state.current(spark))
@@ -434,6 +434,6 @@ def landing_to_gold(spark, landing_dir, schema, target_dir, checkpoint_root, fil
         f"{checkpoint_root}/cur_landed",
         name="cur_landed",
     )
-    return aggregates.read_running_aggregate(spark, f"{target_dir}/cur_landed")
+    return aggregates.read_running_aggregate(spark, f"{target_dir}/cur_landed", ["date"])
 
 

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tiercast import storage
-
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -48,8 +46,3 @@ def stream_landing(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     return reader.parquet(landing_dir)
-
-
-def read_published(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame | None:
-    """Newest complete version of a table published by ``storage.publish``."""
-    return storage.read_current(spark, table_dir, schema)

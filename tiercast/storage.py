@@ -74,12 +74,9 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers under ``table_dir`` whose write has committed."""
-    found = sorted(
-        (int(m.group(1)) for m in map(_VERSION_DIR.match, list_children(spark, table_dir)) if m), reverse=True
-    )
-    return sorted(v for v in found if exists(spark, f"{table_dir}/v={v}/_SUCCESS"))
+def size_of(spark: SparkSession, paths: list[str]) -> int:
+    """Bytes of all files below ``paths``."""
+    return sum(fs.getContentSummary(p).getLength() for fs, p in (_fs(spark, path) for path in paths))
 
 
 def newest_complete(spark: SparkSession, table_dir: str, bound: int | None = None) -> int | None:

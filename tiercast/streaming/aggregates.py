@@ -2,9 +2,8 @@
 
 The running values live in Spark's state store (one entry per group, kept
 in the checkpoint across restarts), so every row ever seen counts, however
-late.  Each micro-batch emits only the groups it changed (update mode); they
-replace their stored rows and the table is published as the batch's
-version.  Grouping keys may be null.
+late.  Each micro-batch emits only the groups it changed (update mode), and only
+these are written.  Grouping keys may be null.
 """
 
 from __future__ import annotations
@@ -14,21 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from tiercast.streaming.runner import finish
-from tiercast.streaming.sinks import BatchState
+from tiercast.streaming.sinks import KeyedLog
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def merge_changed_groups(stored: DataFrame | None, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored groups not in ``changed`` (keys compared null-safely), plus
-    ``changed``."""
-    if stored is None:
-        return changed
-    cond = [stored[k].eqNullSafe(changed[k]) for k in keys]
-    kept = stored.join(changed, on=cond, how="left_anti")
-    return kept.select(*changed.columns).unionByName(changed)
-
-
 def run_running_aggregate(
     stream: DataFrame,
     keys: Sequence[str],
@@ -48,7 +37,7 @@ def run_running_aggregate(
     """
     if state_store == "rocksdb":
         stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    state = BatchState(target_dir)
+    state = KeyedLog(target_dir, keys)
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
@@ -58,13 +47,7 @@ def run_running_aggregate(
             # its (identical) state version for this batch.
             changed.write.format("noop").mode("overwrite").save()
             return
-        # The changed groups are read twice (anti join and union); keep them
-        # so the stateful operator is not evaluated twice for one batch.
-        changed = changed.persist()
-        try:
-            state.commit(merge_changed_groups(state.before(spark, batch_id), changed, keys), batch_id)
-        finally:
-            changed.unpersist()
+        state.commit(changed, batch_id)
 
     query = (
         stream.groupBy(*keys)
@@ -79,8 +62,8 @@ def run_running_aggregate(
     finish(query)
 
 
-def read_running_aggregate(spark, target_dir: str):
-    return BatchState(target_dir).current(spark)
+def read_running_aggregate(spark, target_dir: str, keys: Sequence[str]):
+    return KeyedLog(target_dir, keys).current(spark)
 
 
-__all__ = ["merge_changed_groups", "run_running_aggregate", "read_running_aggregate"]
+__all__ = ["run_running_aggregate", "read_running_aggregate"]

@@ -1,8 +1,8 @@
 """Change feeds applied to stored dimensions, one micro-batch at a time.
 
-Each handler reads the state committed before the batch, applies the pure
-operators of ``tiercast.operators.cdc`` and commits the new state under the
-batch's number, so replaying a batch is harmless.  Rows with a null key or
+Each handler reads the stored rows of the keys in the batch, applies the pure
+operators of ``tiercast.operators.cdc`` and stores the rows that changed under
+the batch's number, so replaying a batch is harmless.  Rows with a null key or
 sequence are set aside in a ``rejected`` log instead of being applied.
 
 Layout below a target folder:
@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.operators import cdc
-from tiercast.streaming.runner import run_batches
-from tiercast.streaming.sinks import BatchLog, BatchState
+from tiercast.streaming.sinks import BatchLog, BatchState, KeyedLog
 
 
 def _set_aside(batch: DataFrame, spec: cdc.ChangeSpec, target_dir: str, batch_id: int) -> None:
@@ -35,7 +34,7 @@ def _set_aside(batch: DataFrame, spec: cdc.ChangeSpec, target_dir: str, batch_id
 def scd1_handler(spec: cdc.ChangeSpec, target_dir: str, set_aside: bool = True):
     """Type 1 per batch.  ``set_aside=False`` skips the rejected log when
     another flow of the same source keeps it."""
-    state = BatchState(f"{target_dir}/state")
+    state = KeyedLog(f"{target_dir}/state", spec.keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -43,25 +42,25 @@ def scd1_handler(spec: cdc.ChangeSpec, target_dir: str, set_aside: bool = True):
             return
         if set_aside:
             _set_aside(batch, spec, target_dir, batch_id)
-        merged = cdc.merge_current_state(state.before(spark, batch_id), cdc.applicable_changes(batch, spec), spec)
+        merged = cdc.merge_current_state(state.before(spark, batch_id, batch), cdc.applicable_changes(batch, spec), spec)
         state.commit(merged, batch_id)
 
     return apply
 
 
 def read_scd1(spark: SparkSession, target_dir: str, spec: cdc.ChangeSpec) -> DataFrame | None:
-    stored = BatchState(f"{target_dir}/state").current(spark)
+    stored = KeyedLog(f"{target_dir}/state", spec.keys).current(spark)
     return None if stored is None else cdc.current_view(stored, spec)
 
 
 def scd2_handler(spec: cdc.ChangeSpec, target_dir: str, set_aside: bool = True):
     """Type 2 (drop policy) per batch; see ``scd1_handler`` for ``set_aside``.
 
-    Per batch, closed versions are appended to ``closed/`` and the per-key
-    state (greatest sequence and open version) replaces ``state/``.
+    Per batch, closed versions are appended to ``closed/``, and the state of the
+    batch's keys (greatest sequence and open version) to ``state/``.
     """
     closed = BatchLog(f"{target_dir}/closed")
-    state = BatchState(f"{target_dir}/state")
+    state = KeyedLog(f"{target_dir}/state", spec.keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -74,8 +73,10 @@ def scd2_handler(spec: cdc.ChangeSpec, target_dir: str, set_aside: bool = True):
         # cached block is recomputed from the batch's files and the
         # committed state it was derived from.
         valid = cdc.applicable_changes(batch, spec, per_arrival=True).persist()
-        step = cdc.scd2_apply_changes(state.before(spark, batch_id), valid, spec)
-        shared = [df.persist() for df in step.shared()]
+        stored = state.before(spark, batch_id, valid)
+        stored = None if stored is None else stored.persist()
+        step = cdc.scd2_apply_changes(stored, valid, spec)
+        shared = [df.persist() for df in step.shared()] + ([] if stored is None else [stored])
         try:
             closed.write(step.closed, batch_id)
             state.commit(step.state, batch_id)
@@ -87,9 +88,9 @@ def scd2_handler(spec: cdc.ChangeSpec, target_dir: str, set_aside: bool = True):
     return apply
 
 
-def read_scd2(spark: SparkSession, target_dir: str) -> DataFrame | None:
+def read_scd2(spark: SparkSession, target_dir: str, spec: cdc.ChangeSpec) -> DataFrame | None:
     """Closed versions plus the open ones."""
-    state = BatchState(f"{target_dir}/state").current(spark)
+    state = KeyedLog(f"{target_dir}/state", spec.keys).current(spark)
     if state is None:
         return None
     open_rows = cdc.open_versions(state)
@@ -123,7 +124,7 @@ def merge_handler(keys: Sequence[str], order_by: Sequence[str], target_dir: str,
 
     A stored row knows its load, so a load may arrive in several files or
     micro-batches and still counts as one."""
-    state = BatchState(f"{target_dir}/state")
+    state = KeyedLog(f"{target_dir}/state", keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -133,16 +134,11 @@ def merge_handler(keys: Sequence[str], order_by: Sequence[str], target_dir: str,
         if skip_null_keys:
             for k in keys:
                 rows = rows.where(F.col(k).isNotNull())
-        stored = state.before(spark, batch_id)
+        stored = state.before(spark, batch_id, rows)
         state.commit(cdc.latest_by_arrival(rows if stored is None else stored.unionByName(rows), keys, load, order_by), batch_id)
 
     return apply
 
 
-def read_merged(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    return BatchState(f"{target_dir}/state").current(spark)
-
-
-def run_handlers(source: DataFrame, name: str, checkpoint: str, handler) -> None:
-    """Run one handler over a stream until it has caught up."""
-    run_batches(source, name, checkpoint, handler)
+def read_merged(spark: SparkSession, target_dir: str, keys: Sequence[str]) -> DataFrame | None:
+    return KeyedLog(f"{target_dir}/state", keys).current(spark)

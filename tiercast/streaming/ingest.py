@@ -18,16 +18,6 @@ from tiercast.sources import json_lines
 from tiercast.streaming.sinks import BatchLog
 
 
-def declared_handler(schema: T.StructType | str, bronze_dir: str, quarantine_dir: str):
-    bronze, bad = BatchLog(bronze_dir), BatchLog(quarantine_dir)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        bad.write(json_lines.quarantine(batch), batch_id)
-        bronze.write(json_lines.parse_lines(batch, schema), batch_id)
-
-    return apply
-
-
 def _schema_file(target_dir: str, batch_id: int) -> str:
     return f"{target_dir}/_schemas/batch={batch_id:012d}.json"
 

@@ -1,19 +1,23 @@
 """Per-batch outputs that make ``foreachBatch`` writes exactly-once.
 
-``BatchLog`` is an append-only table stored one folder per micro-batch;
-``BatchState`` is a replaced table (a dimension, a set of running totals)
-whose version after batch ``b`` is numbered ``b + 1``.  Both skip work that
+``BatchLog`` is an append-only table stored one folder per micro-batch.
+``KeyedLog`` is a table with one row per key (a dimension, running totals) that
+stores what each batch changed.  ``BatchState`` is a table replaced as a whole,
+whose version after batch ``b`` is numbered ``b + 1``.  All skip work that
 already committed, so a replayed batch writes nothing twice.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiercast import storage
+from tiercast.operators.latest import latest_per_key
 
 _BATCH_DIR = re.compile(r"^batch=(\d+)$")
 
@@ -39,14 +43,12 @@ class BatchLog:
         return True
 
     def batches(self, spark: SparkSession, before: int | None = None) -> list[int]:
-        out = []
-        for name in storage.list_children(spark, self.root):
-            m = _BATCH_DIR.match(name)
-            if m and storage.exists(spark, f"{self.root}/{name}/_SUCCESS"):
-                b = int(m.group(1))
-                if before is None or b < before:
-                    out.append(b)
-        return sorted(out)
+        """Numbers of the committed batches, in order.  A batch only starts when
+        the one before has committed, so only the last can be incomplete."""
+        found = sorted(int(m.group(1)) for m in map(_BATCH_DIR.match, storage.list_children(spark, self.root)) if m)
+        if found and not self.is_written(spark, found[-1]):
+            found.pop()
+        return [b for b in found if before is None or b < before]
 
     def read(self, spark: SparkSession, schema: StructType | None = None, before: int | None = None) -> DataFrame | None:
         """All committed batches (those below ``before`` if given).
@@ -95,3 +97,63 @@ class BatchState:
 
     def current(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame | None:
         return storage.read_current(spark, self.root, schema)
+
+
+BATCH = "__batch"
+
+
+class KeyedLog:
+    """A table with one row per key, stored as the rows that each batch changed.
+
+    A batch appends its new and changed rows, and the newest row of a key
+    counts, so writes follow the changes and not the table.  Once the changes
+    since the last full copy outgrow that copy, and ``copy_bytes``, a new one is
+    written: over time copies cost no more than the changes did, and readers
+    meet at most about two rows per key.  Keys may be null.
+    """
+
+    def __init__(self, root: str, keys: Sequence[str], copy_bytes: int = 64 << 20):
+        self.keys, self.copy_bytes = list(keys), copy_bytes
+        self.changes, self.full = BatchLog(f"{root}/changes"), BatchState(f"{root}/full")
+        self._schema: StructType | None = None
+
+    def done(self, spark: SparkSession, batch_id: int) -> bool:
+        return self.changes.is_written(spark, batch_id)
+
+    def _stored(self, spark: SparkSession, before: int | None) -> tuple[list[str], list[str]]:
+        """The folder of the last full copy, if any, and those of the changes since."""
+        newest = storage.newest_complete(spark, self.full.root, before)
+        batches = [b for b in self.changes.batches(spark, before) if newest is None or b >= newest]
+        return [storage.version_path(self.full.root, newest)] if newest is not None else [], [self.changes.path(b) for b in batches]
+
+    def _newest(self, spark: SparkSession, before: int | None, among: DataFrame | None = None) -> DataFrame | None:
+        copies, changes = self._stored(spark, before)
+        if not copies and not changes:
+            return None
+        if self._schema is None:
+            self._schema = spark.read.parquet((changes or copies)[-1]).schema
+        rows = spark.read.schema(self._schema).parquet(*copies, *changes)
+        if among is not None:
+            wanted = among.select(*[F.col(k).alias(f"__wanted_{k}") for k in self.keys]).distinct()
+            rows = rows.join(wanted, [F.col(k).eqNullSafe(F.col(f"__wanted_{k}")) for k in self.keys], "left_semi")
+        return latest_per_key(rows, self.keys, [BATCH])
+
+    def before(self, spark: SparkSession, batch_id: int, among: DataFrame) -> DataFrame | None:
+        """The rows of the keys in ``among`` as they were before batch
+        ``batch_id`` (None at the start).  Only these rows are shuffled."""
+        rows = self._newest(spark, batch_id, among)
+        return None if rows is None else rows.drop(BATCH)
+
+    def current(self, spark: SparkSession) -> DataFrame | None:
+        rows = self._newest(spark, None)
+        return None if rows is None else rows.drop(BATCH)
+
+    def commit(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the new and changed rows of one batch, one per key."""
+        spark = changed.sparkSession
+        rows = changed.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        self._schema = rows.schema
+        self.changes.write(rows, batch_id)
+        copies, changes = self._stored(spark, batch_id + 1)
+        if storage.size_of(spark, changes) > max(storage.size_of(spark, copies), self.copy_bytes):
+            self.full.commit(self._newest(spark, batch_id + 1), batch_id)

@@ -42,6 +42,9 @@ class BatchLog:
         df.write.mode("overwrite").parquet(self.path(batch_id))
         return True
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return spark.read.parquet(self.path(batch_id))
+
     def batches(self, spark: SparkSession, before: int | None = None) -> list[int]:
         """Numbers of the committed batches, in order.  A batch only starts when
         the one before has committed, so only the last can be incomplete."""

@@ -23,6 +23,15 @@ LINES = [
 ]
 
 
+
+def discovered(lines):
+    """The fields of ``lines`` taken as one load."""
+    found = json_lines.discover_fields(lines.selectExpr("1 AS load", "body"), "load")[1]
+    if isinstance(found, Exception):
+        raise found
+    return found
+
+
 def lines(spark):
     return spark.createDataFrame([(f, n, b) for f, n, b, _ in LINES], "file_name string, line_no int, body string")
 
@@ -45,16 +54,16 @@ def test_parse_declared_schema(spark):
 def test_discover_and_widen(spark):
     first = spark.createDataFrame([('{"sale_id": 1, "revenue": 2.5}',)], "body string")
     later = spark.createDataFrame([('{"sale_id": 2, "revenue": 3, "channel": "web", "coupon": {"code": "X", "pct": 1}}',)], "body string")
-    s1 = json_lines.discover_fields(first)
+    s1 = discovered(first)
     assert [(f.name, f.dataType.simpleString()) for f in s1.fields] == [("sale_id", "bigint"), ("revenue", "double")]
-    s2 = json_lines.widen(s1, json_lines.discover_fields(later))
+    s2 = json_lines.widen(s1, discovered(later))
     assert [f.name for f in s2.fields] == ["sale_id", "revenue", "channel", "coupon"]
     assert s2["coupon"].dataType.simpleString() == "struct<code:string,pct:bigint>"
 
 
 def test_changed_type_fails(spark):
     known = T.StructType([T.StructField("sale_id", T.LongType())])
-    seen = json_lines.discover_fields(spark.createDataFrame([('{"sale_id": "x"}',)], "body string"))
+    seen = discovered(spark.createDataFrame([('{"sale_id": "x"}',)], "body string"))
     with pytest.raises(json_lines.SchemaChanged):
         json_lines.widen(known, seen)
 
@@ -74,7 +83,7 @@ def test_fields_of_the_wrong_type_are_null(spark):
 
 def test_types_wait_for_a_value_and_never_mix(spark):
     lines = spark.createDataFrame([('{"a": null, "b": 1}',), ('{"a": null, "b": 2}',)], "body string")
-    assert json_lines.discover_fields(lines).simpleString() == "struct<b:bigint>"
+    assert discovered(lines).simpleString() == "struct<b:bigint>"
     mixed = spark.createDataFrame([('{"b": "1"}',), ('{"b": 2}',)], "body string")
     with pytest.raises(json_lines.SchemaChanged, match="'b'"):
-        json_lines.discover_fields(mixed)
+        discovered(mixed)

@@ -212,6 +212,23 @@ def test_evolving_ingest_fails_on_changed_type(spark, scratch):
     assert rows(read_evolving(spark, f"{scratch}/t"), ["id"]) == [(1,)]
 
 
+@pytest.mark.parametrize("files", [1, None])
+def test_only_the_load_with_a_changed_type_is_rejected(spark, scratch, files):
+    from tiercast.streaming.ingest import read_evolving
+
+    schema = "file_name string, line_no int, landed_at timestamp_ntz, body string, load_no int"
+    # Made up: whole numbers may enter a column of fractions; load 4 quotes an id and brings a new field.
+    bodies = [(1, '{"id": 1, "v": 0.5}'), (1, "cut {"), (2, '{"id": 2, "v": 3, "more": true}'), (3, "{}"), (4, '{"id": 4}'), (4, '{"id": "5", "late": 1}'), (5, '{"id": 6}')]
+    df = spark.createDataFrame([(f"{n}.json", i, dt.datetime(2024, 1, n), body, n) for i, (n, body) in enumerate(bodies)], schema)
+    land(df, "load_no", f"{scratch}/landing")
+    for _ in range(2):  # a restart fails again on the same load
+        with pytest.raises(StreamFailed, match="load 4 rejected: field 'id'"):
+            streams.ingest_evolving_json(spark, f"{scratch}/landing", df.schema, f"{scratch}/t", f"{scratch}/ck", files, load="load_no")
+        out = read_evolving(spark, f"{scratch}/t")
+        assert out.columns == ["file_name", "line_no", "landed_at", "id", "v", "more"]
+        assert rows(out, ["id", "v", "more"]) == sorted([(1, 0.5, None), (2, 3, True), (None, None, None)], key=repr)
+
+
 def StructTypeFor(spark, ddl):
     return spark.createDataFrame([], ddl).schema
 

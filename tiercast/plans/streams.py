@@ -406,13 +406,17 @@ def _ingest_lines(spark, lines, target_dir, checkpoint_root, sale_schema):
     return spark.read.parquet(f"{target_dir}/src_landed_sales")
 
 
-def ingest_evolving_json(spark, landing_dir, schema, target_dir, checkpoint_dir, files_per_trigger=None):
-    """Landed lines ingested with schema discovery and additive evolution."""
+def ingest_evolving_json(spark, landing_dir, schema, target_dir, checkpoint_dir, files_per_trigger=None, load=None):
+    """Landed lines ingested with schema discovery and additive evolution.
+
+    With ``load``, the column that numbers landings, each landing is accepted or
+    rejected as a whole, however many arrive in one micro-batch."""
+    lines = stream_landing(spark, landing_dir, schema, files_per_trigger)
     run_batches(
-        _lines(stream_landing(spark, landing_dir, schema, files_per_trigger)),
+        lines.select("file_name", "line_no", "landed_at", "body", *([load] if load else [])),
         "landed_evolving",
         checkpoint_dir,
-        ingest.evolving_handler(target_dir, f"{target_dir}/_quarantine"),
+        ingest.evolving_handler(target_dir, f"{target_dir}/_quarantine", load),
     )
     return ingest.read_evolving(spark, target_dir)
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import json
 import re
-
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,39 +130,37 @@ def _holds(kind: T.DataType, part: type[T.DataType]) -> bool:
     return _holds(kind.elementType, part) if isinstance(kind, T.ArrayType) else isinstance(kind, part)
 
 
-def discover_fields(lines: DataFrame, body: str = "body") -> T.StructType:
-    """Top-level fields of the good lines with their types, in the order in
-    which they tend to appear in the objects.
+def discover_fields(lines: DataFrame, load: str, body: str = "body") -> dict[int, T.StructType | SchemaChanged]:
+    """For each value of the column ``load``, the top-level fields of its good
+    lines, in the order in which they tend to appear in the objects.
 
-    Types are merged over all lines by the ``schema_of_variant_agg``
-    aggregate.  A field whose every value is null is left out, since it
-    does not say what type it has.
+    One distributed aggregate merges the types of each field in each load.  A
+    field that is null throughout is left out, since it does not say what type
+    it has.  Where a field has more than one type, the load gets the error
+    that says so instead of fields.
     """
-    good = lines.select(object_variant(body).alias("v")).where(F.col("v").isNotNull())
-    row = good.agg(F.schema_of_variant_agg("v").alias("s")).first()
-    if row is None or row["s"] is None or row["s"] in ("OBJECT<>", "VOID"):
-        return T.StructType([])
-    merged = T._parse_datatype_string(_variant_type_to_ddl(row["s"]))
-    # Average position of each key in its objects gives a stable column order.
-    positions = (
-        lines.where(is_json_object(body))
-        .select(F.posexplode(F.json_object_keys(F.col(body))).alias("pos", "key"))
-        .groupBy("key")
-        .agg(F.avg("pos").alias("p"))
-        .collect()
-    )
-    order = {r["key"]: r["p"] for r in positions}
-    fields = []
-    for f in merged.fields:
-        if _holds(f.dataType, T.VariantType):
-            raise SchemaChanged(f"field {f.name!r} arrived with more than one type")
-        if not _holds(f.dataType, T.NullType):
-            fields.append(f)
-        elif isinstance(f.dataType, T.StructType):
-            known = [m for m in f.dataType.fields if not _holds(m.dataType, T.NullType)]
-            fields += [T.StructField(f.name, T.StructType(known))] if known else []
-    fields.sort(key=lambda f: (order.get(f.name, 1e9), f.name))
-    return T.StructType([T.StructField(f.name, f.dataType, True) for f in fields])
+    objects = lines.select(F.col(load).alias("load"), object_variant(body).alias("v"), F.json_object_keys(body).alias("keys"))
+    members = objects.lateralJoin(objects.sparkSession.tvf.variant_explode_outer(F.col("v").outer()))
+    place = F.array_position("keys", F.col("key"))
+    merged = members.groupBy("load", "key").agg(F.schema_of_variant_agg("value").alias("type"), F.sum(place).alias("places"), F.count("key").alias("n")).collect()
+    total, count = Counter(), Counter()
+    for r in merged:
+        total[r["key"]] += r["places"] or 0
+        count[r["key"]] += r["n"]
+    found: dict[int, T.StructType | SchemaChanged] = {}
+    for r in sorted(merged, key=lambda r: (r["load"], total[r["key"]] / max(count[r["key"]], 1), r["key"] or "")):
+        fields = found.setdefault(r["load"], T.StructType([]))
+        if r["key"] is None or isinstance(fields, SchemaChanged):
+            continue
+        kind = T._parse_datatype_string(_variant_type_to_ddl(r["type"]))
+        if _holds(kind, T.VariantType):
+            found[r["load"]] = SchemaChanged(f"field {r['key']!r} arrived with more than one type")
+            continue
+        if isinstance(kind, T.StructType):
+            kind = T.StructType([m for m in kind.fields if not _holds(m.dataType, T.NullType)])
+        if not _holds(kind, T.NullType) and kind != T.StructType([]):
+            fields.add(r["key"], kind, True)
+    return found
 
 
 class SchemaChanged(Exception):

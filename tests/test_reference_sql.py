@@ -45,6 +45,7 @@ CASES = [
     (products.twin_consistency, "no_twin_differences"),
     (marts.customer_profile, "customer_profile"),
     (marts.monthly_category_revenue, "monthly_category_revenue"),
+    (marts.customer_retention, "customer_retention"),
 ]
 
 

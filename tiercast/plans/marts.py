@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions import email_is_valid, marked_up, parse_strict_date
@@ -58,3 +58,22 @@ def monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return placed.groupBy(month, "region", F.col("product.category").alias("category")).agg(
         F.sum("revenue").alias("total_revenue"), F.sum("n").alias("n_sales")
     )
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """By the month of customers' first sale: how many of them, and what part,
+    buy in each later month, and their marked-up revenue there.
+
+    Current sales count that have a customer, a valid date and revenue above 0.
+    """
+    raw = read_table(spark, source_dir, "sales_raw", ["sale_id", "customer_id", "date", "revenue", "ingested_at"])
+    dated = current_sales(raw).withColumn("month", F.trunc(parse_strict_date("date"), "month"))
+    bought = dated.where("customer_id is not null and revenue > 0 and month is not null")
+    # One row per customer and month, so a busy customer is no hot key below.
+    active = bought.groupBy("customer_id", "month").agg(F.sum(marked_up("revenue")).alias("revenue"))
+    first = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
+    cells = first.groupBy("cohort_month", later).agg(F.count("*").alias("n_customers"), F.sum("revenue").alias("total_revenue"))
+    # Everyone buys in their first month, so month 0 has the cohort's size.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("n_customers"))).over(Window.partitionBy("cohort_month"))
+    return cells.select("cohort_month", "months_later", "n_customers", (F.col("n_customers") / size).alias("retention"), "total_revenue")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiercast import storage
-from tiercast.functions import register_email_check, strict_date_sql
+from tiercast.functions import register_ascii_email, register_email_check, strict_date_sql
 from tiercast.operators.quality import (
     COUNTS_SCHEMA,
     QualityViolation,
@@ -119,3 +119,13 @@ def valid_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
     contacts = read_table(spark, source_dir, "contacts")
     rules = [Rule("valid_email", f"{fn}(email)", "drop")]
     return apply_rules(contacts, rules, "contacts", run_dir(spark, "contacts_valid_email"))
+
+
+def contacts_with_ascii_email(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contacts whose address is well formed once its domain is in ASCII form,
+    with that form; counts over all contacts go to ``ascii_contacts_rule_counts``."""
+    to_ascii, is_valid = register_ascii_email(spark), register_email_check(spark)
+    contacts = read_table(spark, source_dir, "contacts", ["contact_id", "customer_id", "email"])
+    rules = [Rule("valid_ascii_email", f"{is_valid}(ascii_email)", "drop")]
+    converted = contacts.selectExpr("*", f"{to_ascii}(email) AS ascii_email")
+    return apply_rules(converted, rules, "ascii_contacts", run_dir(spark, "contacts_ascii_email"))

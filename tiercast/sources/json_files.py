@@ -1,58 +1,43 @@
-"""Raw JSON-lines files in a landing folder, as landed lines.
-
-Landed sale files arrive as text files with one JSON object per line.  This
-reader turns each file into one row per line - file name, 1-based line
-number, landing time (the file's modification time) and the line's text - so
-the line-level operators of ``json_lines`` (validation, quarantine, parsing,
-schema discovery) apply to files exactly as to a table of landed lines.
-
-Files are read whole (``wholetext``) so that line numbers are exact even when
-a file is larger than a split; landing files are small units of arrival, and
-each one is processed by one task while many files spread over the cluster.
-Streaming reads take the files in modification-time order and record what
-they consumed in the checkpoint, so every landed file is read once.
+"""Raw JSON-lines files in a landing folder, as numbered lines.
+
+Each landed file lies in a folder of its own that says when and under what name
+it came: ``landed_at=<time>/file_name=<name>/``.  Spark splits large files over
+tasks, so a task doesn't know how many lines stand before its split.  Lines are
+therefore first stored with their split and their place in it; counting the lines
+of each split, and adding up the counts of the splits before, gives exact numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
-def _lines(files: DataFrame) -> DataFrame:
-    text = F.col("value")
-    # A final line feed ends the last line; it does not start another one.
-    body = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
-    exploded = files.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.posexplode(F.split(body, "\n")).alias("pos", "body"),
-    )
-    return exploded.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "landed_at", "body")
+LANDED = "value string, landed_at timestamp_ntz, file_name string"
 
 
-def read_landed_files(spark: SparkSession, landing_dir: str, pattern: str = "*.json") -> DataFrame:
-    """All files of the landing folder as landed lines (a batch read)."""
-    files = (
-        spark.read.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", pattern)
-        .load(landing_dir)
-    )
-    return _lines(files)
-
-
-def stream_landed_files(
-    spark: SparkSession, landing_dir: str, pattern: str = "*.json", files_per_trigger: int | None = None
-) -> DataFrame:
-    """Newly landed files of the folder as landed lines (a stream)."""
-    reader = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", pattern)
-    )
+def stream_raw_lines(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of newly landed files: ``file_name``, ``landed_at``, ``body``,
+    the file's size, and the split and place that ``numbered`` reads.  Only a line
+    feed ends a line."""
+    reader = spark.readStream.format("text").schema(LANDED).option("lineSep", "\n")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    return _lines(reader.load(landing_dir))
+    return reader.load(landing_dir).select(
+        "file_name", "landed_at", F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("part"), F.col("_metadata.file_size").alias("part_size"), F.col("_metadata.file_block_start").alias("split"),
+    )
+
+
+def placed(lines: DataFrame) -> DataFrame:
+    """``lines`` with their place among all that their task reads, in file order."""
+    return lines.withColumn("place", F.monotonically_increasing_id())
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Stored ``placed`` lines with ``line_no``, counted from 1 in each file."""
+    file = ["file_name", "landed_at"]
+    splits = lines.groupBy(*file, "part", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy(*file).orderBy("part", "split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    line_no = F.col("place") - F.col("first") + F.col("before") + 1
+    return lines.join(splits, [*file, "part", "split"]).withColumn("line_no", line_no).drop("first", "before", "place", "split")

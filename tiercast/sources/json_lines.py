@@ -85,6 +85,13 @@ def parse_lines(lines: DataFrame, schema: T.StructType | str, body: str = "body"
     return good.select(*meta, *[c.alias(f.name) for c, f in zip(fields, schema.fields)])
 
 
+def number_field(name: str, body: str = "body") -> Column:
+    """The top-level field ``name`` of a good line where it is a number, else null."""
+    value = F.try_parse_json(body)
+    typed = F.when(value.isNull(), F.from_json(body, f"`{name}` double").getField(name)).otherwise(_typed(_member(value, name), T.DoubleType()))
+    return F.when(is_json_object(body), typed)
+
+
 def _member(value: Column, name: str) -> Column:
     quoted = name.replace("\\", "\\\\").replace("'", "\\'")
     return F.try_variant_get(value, f"$['{quoted}']", "variant")
@@ -213,6 +220,7 @@ __all__ = [
     "bad_line_reason",
     "quarantine",
     "parse_lines",
+    "number_field",
     "discover_fields",
     "SchemaChanged",
     "widen",

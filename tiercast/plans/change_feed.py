@@ -16,6 +16,18 @@ from tiercast.streaming.sinks import BatchLog, KeyedLog
 SALE, DAY = ["sale_id"], ["date"]
 
 
+def apply_loads(batch: DataFrame, batch_id: int, feed: BatchLog, current: KeyedLog) -> DataFrame:
+    """Bring the stored sales in line with the loads in ``batch``, and return the
+    changes that this makes, as stored in ``feed``."""
+    s = batch.sparkSession
+    if not feed.is_written(s, batch_id):
+        feed.write(changes.row_changes(current.before(s, batch_id, batch), batch, SALE, "load_no", ["ingested_at"]), batch_id)
+    made = feed.read_batch(s, batch_id)
+    if not current.done(s, batch_id):
+        current.commit(changes.newest_images(made, SALE), batch_id)
+    return made
+
+
 def record_sales_changes(
     spark: SparkSession, landing_dir: str, schema: StructType, target_dir: str, checkpoint_dir: str, files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -32,11 +44,7 @@ def record_sales_changes(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        if not feed.is_written(s, batch_id):
-            feed.write(changes.row_changes(current.before(s, batch_id, batch), batch, SALE, "load_no", ["ingested_at"]), batch_id)
-        made = feed.read_batch(s, batch_id)
-        if not current.done(s, batch_id):
-            current.commit(changes.newest_images(made, SALE), batch_id)
+        made = apply_loads(batch, batch_id, feed, current)
         if not totals.done(s, batch_id):
             dated = sales.bronze(made)
             totals.commit(changes.adjusted_totals(totals.before(s, batch_id, dated), dated, DAY, "revenue"), batch_id)

@@ -147,8 +147,17 @@ class KeyedLog:
         rows = self._newest(spark, batch_id, among)
         return None if rows is None else rows.drop(BATCH)
 
-    def current(self, spark: SparkSession) -> DataFrame | None:
-        rows = self._newest(spark, None)
+    def matching(self, spark: SparkSession, before: int, among: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows that equal one of ``among`` in ``columns``, as they were before
+        batch ``before``.  Only keys that ever held such a row are shuffled."""
+        copies, changes = self._stored(spark, before)
+        wanted = among.select(*columns).distinct()
+        ever = spark.read.schema(self._schema).parquet(*copies, *changes).join(wanted, list(columns), "left_semi")
+        return self.before(spark, before, ever).join(wanted, list(columns), "left_semi")
+
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """All rows, as they are or as they were before batch ``before``."""
+        rows = self._newest(spark, before)
         return None if rows is None else rows.drop(BATCH)
 
     def commit(self, changed: DataFrame, batch_id: int) -> None:

@@ -66,3 +66,18 @@ def test_email_check_stays_in_jvm(spark):
 def test_the_year_0000_is_no_date(spark):
     df = spark.createDataFrame([("01-02-0000",), ("01-02-0001",)], "d string")
     assert [r[0] is None for r in df.select(parse_strict_date("d")).collect()] == [True, False]
+
+
+def test_ascii_emails_in_a_named_rule(spark):
+    from tiercast.functions import register_ascii_email, register_email_check
+
+    # Made-up addresses.
+    cases = [
+        ("a@M\u00dcnchen.example", "a@xn--mnchen-3ya.example", True), ("a@M\u00fcnchen.EXAMPLE", "a@xn--mnchen-3ya.example", True), ("A@b@C\u200b.org", "A@b@c.org", False),
+        ("a@c\u200b.org", "a@c.org", True), ("\u00e9@c.org", "\u00e9@c.org", False), ("a@b..org", None, False), ("a@" + "x" * 64 + ".org", None, False),
+        ("a@b.\u0440\u0444", "a@b.xn--p1ai", False), ("none", None, False), (None, None, False), ("", None, False),
+    ]
+    to_ascii, valid = register_ascii_email(spark), register_email_check(spark)
+    df = spark.createDataFrame([c[:1] for c in cases], "email string")
+    found = df.selectExpr("email", f"{to_ascii}(email) AS a", f"{valid}({to_ascii}(email)) AS ok").collect()
+    assert [tuple(r) for r in found] == cases

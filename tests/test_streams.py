@@ -331,3 +331,18 @@ def test_a_target_reads_before_rows_arrive(spark, scratch):
     flows.create_target(spark, f"{scratch}/t", schema=schema)
     assert flows.read_target(spark, f"{scratch}/t").schema == schema
     assert flows.read_target(spark, f"{scratch}/t").count() == 0
+
+
+def test_sales_get_the_product_state_of_their_load(spark, scratch):
+    t = dt.datetime(2024, 1, 1)
+    feed = [(n, 1, t + dt.timedelta(hours=h), op, f"n{n}", "c", float(n), load) for n, h, op, load in [(1, 0, "insert", 1), (2, 9, "update", 2), (3, 5, "update", 3), (4, 20, "delete", 5)]]
+    feed += [(9, None, t, "insert", "x", "c", 1.0, 1)]
+    changes = spark.createDataFrame(feed, "change_id long, product_id long, updated_at timestamp_ntz, op string, product_name string, category string, price double, load_no int")
+    rows_of = lambda loads: spark.createDataFrame([(10 * n + p, p or None, 1.0, t, n) for n in loads for p in (0, 1, 2)], "sale_id long, product_id long, revenue double, ingested_at timestamp_ntz, load_no int")
+    zone = f"{scratch}/landing"
+    # Load 1 lands once more after load 4: its sales still see the state of load 1.
+    for loads in ([1], [2, 3], [4], [1, 5]):
+        land(rows_of(loads), "load_no", zone)
+        out = streams.enrich_sales_on_arrival(spark, zone, rows_of([1]).schema, changes, f"{scratch}/t", f"{scratch}/ck")
+    names = {1: "n1", 2: "n2", 3: "n2", 4: "n2", 5: None}
+    assert rows(out, ["sale_id", "product_name"]) == sorted([(10 * n + p, names[n] if p == 1 else None) for n in (1, 2, 3, 4, 1, 5) for p in (0, 1, 2)], key=repr)

@@ -10,6 +10,7 @@ only what landed in between; a run with nothing new writes nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from tiercast import storage
 from tiercast.functions import marked_up, parse_strict_date, strict_date_sql
-from tiercast.operators import refresh
+from tiercast.operators import cdc, refresh
+from tiercast.operators.latest import latest_per_key
 from tiercast.operators.quality import Rule
 from tiercast.plans import sales
 from tiercast.plans.products import PRODUCTS, with_product_on_arrival
@@ -249,20 +251,43 @@ def microbatch_merge(
     return cdc_stream.read_merged(spark, target_dir, keys)
 
 
+PRODUCT_STATE = ["change_id", "product_id", "updated_at", "op", "product_name", "category", "price", "load_no"]
+
+
 def enrich_sales_on_arrival(spark, landing_dir, schema, changes: DataFrame, target_dir, checkpoint_dir, files_per_trigger=None):
     """Store each sale with the name, category and price that its product had
     as far as known when the sale's load arrived.
 
     ``changes`` is the product change feed.  Stored rows are never revised, and
     changes of later loads do not count, so it makes no difference when a load
-    is processed, or how often.
+    is processed, or how often.  Next to ``sales``, ``products`` keeps the newest
+    change of each product, so a micro-batch reads only the changes that came
+    since the one before.  The whole feed is read again only for sales of a load
+    older than that.
     """
-    log = BatchLog(target_dir)
+    log, products = BatchLog(f"{target_dir}/sales"), KeyedLog(f"{target_dir}/products", ["product_id"])
+    changes = cdc.split_rejected(changes.select(*PRODUCT_STATE), PRODUCTS)[0]
+
+    def applied(batch_id: int) -> str:
+        return f"{target_dir}/_applied/batch={batch_id}"
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        known = with_product_on_arrival(batch, changes, ["product_name", "category", "price"])
-        columns = ["sale_id", "product_id", "revenue", "ingested_at", "load_no", "product.product_name", "product.category"]
-        log.write(known.select(*columns, F.col("product.price").alias("list_price")), batch_id)
+        s = batch.sparkSession
+        span = batch.agg(F.min("load_no"), F.max("load_no")).first()
+        if products.done(s, batch_id) or span[1] is None:
+            return
+        last = int(storage.read_marker(s, applied(batch_id - 1)) or 0) if batch_id else 0
+        new = changes.where((F.col("load_no") > last) & (F.col("load_no") <= span[1]))
+        stored = products.before(s, batch_id, batch.select("product_id").union(new.select("product_id")))
+        known = new if stored is None else stored.select(*PRODUCT_STATE).unionByName(new)
+        parts = [with_product_on_arrival(batch.where(F.col("load_no") >= last), known, ["product_name", "category", "price"])]
+        if span[0] < last:
+            parts.append(with_product_on_arrival(batch.where(F.col("load_no") < last), changes, ["product_name", "category", "price"]))
+        columns = ["sale_id", "product_id", "revenue", "ingested_at", "load_no", "product.product_name", "product.category", F.col("product.price").alias("list_price")]
+        log.write(reduce(DataFrame.unionByName, [part.select(*columns) for part in parts]), batch_id)
+        storage.write_marker(s, applied(batch_id), str(max(last, span[1])))
+        touched = known.join(new.select("product_id").distinct(), "product_id", "left_semi").select(*PRODUCT_STATE)
+        products.commit(latest_per_key(touched, ["product_id"], PRODUCTS.sequence), batch_id)
 
     run_batches(stream_landing(spark, landing_dir, schema, files_per_trigger), "sales_enriched", checkpoint_dir, enrich)
     return log.read(spark)

@@ -103,3 +103,10 @@ def test_repeated_rows_of_a_query_hide_no_match(spark):
     vectors = metric_tree.whole_vectors(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v", 256)
     found = metric_tree.search(metric_tree.build_index(vectors), vectors.where("vec_id = 0"), 3).collect()
     assert sorted((r.rank, r.vec_id) for r in found) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_vectors_beyond_the_range_take_no_part(spark):
+    rows = [(0, [1.0, 2.0]), (None, [1.0, 1.0]), (2, [1e30, 0.0]), (3, [0.5, -1.0]), (4, None), (5, [float("inf"), 0.0])]
+    vectors = metric_tree.whole_vectors(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v", 256)
+    found = metric_tree.search(metric_tree.build_index(vectors), vectors, 5).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 3, -98304), (3, 1, 0, -98304)]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 # Vectors in one tree, queries searched with it in one task, entries of a page.
 TREE_ROWS = 8192
-QUERY_BLOCK = 1024
+QUERY_BLOCK = 4096
 PAGE = 128
 FAN = 16
 
@@ -37,10 +37,12 @@ _FOUND = "query_id long, vec_id long, score long"
 
 def whole_vectors(vectors: DataFrame, vec_id: str, embedding: str, scale: int) -> DataFrame:
     """``vec_id`` and ``vector``, each component x as ``floor(scale * x)``.
-    Vectors that are null or hold a null, NaN or infinite component go."""
+    Rows go whose id or vector is null, or that hold a component that is null,
+    NaN or, times ``scale``, 2^21 or more in size: up to there the products of
+    vectors with a thousand components are exact."""
     x = vectors[embedding].cast("array<double>")
-    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    return vectors.where(x.isNotNull() & finite).select(
+    usable = F.forall(x, lambda v: v.isNotNull() & (F.abs(v) * scale < 2.0**21))
+    return vectors.where(vectors[vec_id].isNotNull() & x.isNotNull() & usable).select(
         vectors[vec_id].cast("long").alias("vec_id"), F.transform(x, lambda v: F.floor(v * scale).cast("double")).alias("vector")
     )
 
@@ -125,35 +127,57 @@ class Tree:
             vectors = flat.values.to_numpy().reshape(len(near), width)
             self.pages.append((leaf.as_py(), vectors, radius.values.to_numpy(), near, below.as_py(), ids))
 
-    def top(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The ``k`` best (score, vec_id) for ``query``, without ``query_id``."""
-        most = float(query @ query) + self.lift
+    def best(self, ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[int, int, int]]:
+        """The ``k`` best (query id, vec_id, score) of each of ``queries``, without
+        its own id.
+
+        Pages are opened in order of the nearest that they could hold for any
+        query, each with the queries for which it could hold a hit, so a page's
+        distances are one matrix product."""
+        most = (queries**2).sum(axis=1) + self.lift
         # Distances are rounded; this much further away may still be a tie.
-        slack = 1e-6 * (1 + most**0.5)
-        best: list[tuple[int, int]] = []
-        reach = np.inf
-        waiting = [(0.0, 0, None)]
+        slack = 1e-6 * (1 + np.sqrt(most))
+        found: list[list[tuple[int, int]]] = [[] for _ in ids]
+        reach = np.full(len(ids), np.inf)
+        waiting = [(0.0, 0, np.arange(len(ids)), np.zeros(len(ids)), None)]
         while waiting:
-            bound, number, centre = heapq.heappop(waiting)
-            if bound > reach:
-                break
-            leaf, vectors, radius, near, below, ids = self.pages[number]
-            at = np.arange(len(near)) if centre is None else np.flatnonzero(np.abs(centre - near) - radius <= reach)
-            scores = vectors[at] @ query
-            away = np.sqrt(np.maximum(most - 2 * scores, 0))
+            _, number, asked, bounds, centre = heapq.heappop(waiting)
+            still = bounds <= reach[asked]
+            asked = asked[still]
+            if not len(asked):
+                continue
+            leaf, vectors, radius, near, below, owners = self.pages[number]
+            possible = np.ones((len(asked), len(near)), bool)
+            if centre is not None:
+                # Stored distances to the page's centre rule out entries unseen.
+                possible = np.abs(centre[still][:, None] - near) - radius <= reach[asked][:, None]
+            at = np.flatnonzero(possible.any(axis=0))
+            scores = queries[asked] @ vectors[at].T
+            away = np.sqrt(np.maximum(most[asked][:, None] - 2 * scores, 0))
             if not leaf:
                 bounds = np.maximum(away - radius[at], 0)
-                for i in np.flatnonzero(bounds <= reach):
-                    heapq.heappush(waiting, (float(bounds[i]), below[at[i]], float(away[i])))
+                going = possible[:, at] & (bounds <= reach[asked][:, None])
+                for i in np.flatnonzero(going.any(axis=0)).tolist():
+                    to = going[:, i]
+                    heapq.heappush(waiting, (float(bounds[to, i].min()), below[at[i]], asked[to], bounds[to, i], away[to, i]))
                 continue
-            for i in np.flatnonzero(away <= reach):
-                # Equal vectors tie, so of their ids only the smallest count.
-                own = ids[int(at[i])].values.to_numpy()
-                best += [(-int(scores[i]), v) for v in own[own != query_id][:k].tolist()]
-            best = sorted(best)[:k]
-            if len(best) == k:
-                reach = max(most + 2 * best[-1][0], 0) ** 0.5 + slack
-        return [(-score, v) for score, v in best]
+            close = away <= reach[asked][:, None]
+            for row in np.flatnonzero(close.any(axis=1)).tolist():
+                query, hits = asked[row], np.flatnonzero(close[row])
+                if len(hits) > k + 1:
+                    # One entry may hold the query's own id only; ties with the last place stay.
+                    last = np.partition(away[row, hits], k)[k]
+                    hits = hits[away[row, hits] <= last + slack[query]]
+                best = found[query]
+                for i in hits.tolist():
+                    # Equal vectors tie, so of their ids only the smallest count.
+                    own = owners[int(at[i])].values.to_numpy()
+                    best += [(-int(scores[row, i]), v) for v in own[own != ids[query]][:k].tolist()]
+                best.sort()
+                del best[k:]
+                if len(best) == k:
+                    reach[query] = max(most[query] + 2 * best[-1][0], 0) ** 0.5 + slack[query]
+        return [(int(q), v, -score) for q, best in zip(ids, found) for score, v in best]
 
 
 def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -177,8 +201,7 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         found = []
         if len(pages) and len(asked):
             tree = Tree(pages)
-            for query_id, query in zip(asked["query_id"].to_pylist(), _matrix(asked["vector"], len(asked))):
-                found += [(query_id, v, score) for score, v in tree.top(query_id, query, k)]
+            found = tree.best(asked["query_id"].to_numpy(), _matrix(asked["vector"], len(asked)), k)
         return pa.table([list(c) for c in zip(*found)] or [[], [], []], schema=_arrow(_FOUND))
 
     hits = pages.groupBy("width", "tree", "block").cogroup(asked.groupBy("query_width", "query_tree", "query_block")).applyInArrow(answer, _FOUND)

@@ -8,6 +8,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from tiercast.llm import mixture_packing
 from tiercast.llm.chunk_encoding import encode_and_decode
 from tiercast.llm.encoding import load_tokenizer, word_encoder
 from tiercast.llm.mixture_packing import pack, window_sizes
@@ -106,3 +107,15 @@ def test_empty_tables(docs):
     assert count_tokens(none, BYTES).count() == 0
     assert encode_and_decode(none, BYTES).count() == 0
     assert pack(none, WORDS, 2).count() == 0
+
+
+def test_deficits_carry_over_all_packers(spark, monkeypatch):
+    rows = [(i, "word " * (i % 7 + 1) * 30, "ab"[i % 3 > 0]) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    monkeypatch.setattr(mixture_packing, "PACKER_BYTES", 4000)
+    found = []
+    for run in (1000, 1, 3):
+        monkeypatch.setattr(mixture_packing, "CARRY_RUN", run)
+        found.append(sorted(map(tuple, pack(docs, WORDS, 2, shares={"a": 1, "b": 3}, window=64, with_ids=False).collect())))
+    assert len({r[5] >> 32 for r in found[0]}) > 20
+    assert found[0] == found[1] == found[2]

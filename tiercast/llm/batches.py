@@ -70,6 +70,14 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     return np.concatenate([at[sure], np.flatnonzero(_STOP[data[1:]] & _LETTER[data[:-1]]) + 1])
 
 
+def joined(cuts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The places in ``cuts`` or ``ends``, whose last is the greatest, in order.
+    Marking them is several times faster than sorting."""
+    marks = np.zeros(int(ends[-1]) + 1, bool)
+    marks[cuts], marks[ends] = True, True
+    return np.flatnonzero(marks)
+
+
 def spread(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs ``values[start : start + length]`` one after the other."""
     ends = np.cumsum(lengths)

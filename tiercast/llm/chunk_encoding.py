@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tiercast.llm.batches import cut, raw, safe_cuts, spread, with_text_columns
+from tiercast.llm.batches import cut, joined, raw, safe_cuts, spread, with_text_columns
 from tiercast.llm.encoding import byte_alphabet, encoder, load_tokenizer
 
 _GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
@@ -41,9 +41,9 @@ def chunk_cuts(data: np.ndarray, bits: int) -> np.ndarray:
 def parts_of(texts: pa.Array, bits: int) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Chunks and joins in text order, and the number of each text's first one."""
     data, ends = raw(texts)
-    safe = np.union1d(safe_cuts(data), ends)
+    safe = joined(safe_cuts(data), ends)
     after = np.searchsorted(safe, chunk_cuts(data, bits))
-    bounds = np.unique(np.concatenate([safe[after], safe[np.maximum(after - 1, 0)], ends]))
+    bounds = joined(np.concatenate([safe[after], safe[np.maximum(after - 1, 0)]]), ends)
     return cut(data, bounds).dictionary_encode(), np.searchsorted(bounds, ends)
 
 

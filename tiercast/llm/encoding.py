@@ -14,7 +14,7 @@ import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-from tiercast.llm.batches import cut, raw, safe_cuts, spread
+from tiercast.llm.batches import cut, joined, raw, safe_cuts, spread
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -31,7 +31,7 @@ def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts cut into words that are encoded alone, with the white space
     before them, and the number of the first word of each text."""
     data, ends = raw(texts)
-    bounds = np.union1d(safe_cuts(data), ends)
+    bounds = joined(safe_cuts(data), ends)
     return cut(data, bounds).dictionary_encode(), np.searchsorted(bounds, ends)
 
 

@@ -25,8 +25,8 @@ from tiercast.llm.encoding import encoder
 
 # Text bytes for each packer: its texts and tokens are in memory together.
 PACKER_BYTES = 12 << 20
-# Deficits are carried along runs of this many packers, so that no task has to
-# order all of them.
+# Deficits add up along runs of this many packers, and from run to run by the
+# runs' totals, so that no task has to order all packers.
 CARRY_RUN = 1024
 # Only turns the bytes by which a source is behind into tokens.
 BYTES_PER_TOKEN = 4
@@ -143,12 +143,14 @@ def pack(
     packers = sizes.groupBy("packer").agg(F.sum("size").alias("whole"))
     earlier = packers.select("packer", F.sum("whole").over(Window.partitionBy(run).orderBy("packer").rowsBetween(Window.unboundedPreceding, -1)).alias("dealt"))
     had = F.sum("size").over(Window.partitionBy(run, "source").orderBy("packer").rowsBetween(Window.unboundedPreceding, -1))
-    queues = sizes.withColumn("had", had).join(earlier, "packer").select(
-        "packer",
-        "source",
-        share.alias("share"),
-        ((share * F.coalesce("dealt", F.lit(0)) - F.coalesce("had", F.lit(0))) / BYTES_PER_TOKEN).alias("credit"),
-    )
+    # What earlier runs dealt, from one row for each run and source.
+    runs = sizes.groupBy(run.alias("run"), "source").agg(F.sum("size").alias("size"))
+    before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    all_runs = runs.groupBy("run").agg(F.sum("size").alias("size")).select("run", F.sum("size").over(before).alias("run_dealt"))
+    runs = runs.select("run", "source", F.sum("size").over(before.partitionBy("source")).alias("run_had")).join(all_runs, "run")
+    queues = sizes.withColumn("had", had).withColumn("run", run).join(earlier, "packer").join(runs, ["run", "source"])
+    dealt, had = (F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)) for a, b in (("dealt", "run_dealt"), ("had", "run_had")))
+    queues = queues.select("packer", "source", share.alias("share"), ((share * dealt - had) / BYTES_PER_TOKEN).alias("credit"))
 
     fields = [base.schema["doc_id"], *(T.StructField(c, T.LongType()) for c in ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))]
     fields += [T.StructField("token_ids", T.ArrayType(T.IntegerType()))] * with_ids

@@ -61,6 +61,8 @@ def test_lines_of_one_site_only(spark):
     rows += [(40, "menu", "a"), (41, None, "a"), (42, "Menu\nshared", "a")] + [(50 + i, "copied page\nwith lines", "a") for i in range(30)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = {r.doc_id: (r.text, r.n_lines_dropped) for r in drop_site_lines(docs, ratio=0.5).collect()}
+    assert found[42] == ("", 2)
+    found = {r.doc_id: (r.text, r.n_lines_dropped) for r in drop_site_lines(docs.selectExpr("*", "1 AS N_LINES_DROPPED"), ratio=0.5, keep_bare_pages=True).collect()}
     assert len(found) == len(rows)
     assert found[3] == ("own 3\n", 2)
     assert found[21] == ("Menu\nown 1", 0)

@@ -154,9 +154,9 @@ def text_perplexity(docs: DataFrame, trusted: DataFrame, text: str = "text") ->
 STEADY = 60
 
 
-def _steady(usual: str) -> F.Column:
-    own = F.col("n_read") * F.log2("perplexity")
-    return (own + STEADY * F.log2(F.col(usual))) / (F.col("n_read") + STEADY)
+def _steady(usual: str, perplexity: str = "perplexity", n_read: str = "n_read") -> F.Column:
+    own = F.col(n_read) * F.log2(perplexity)
+    return (own + STEADY * F.log2(F.col(usual))) / (F.col(n_read) + STEADY)
 
 
 def _bounds(scores: DataFrame, quantile: float) -> DataFrame:
@@ -212,7 +212,7 @@ def judge_quality(
 
     kept = [docs[c] for c in keep if c.lower() not in ("perplexity", "good_quality")]
     scored = docs.select(*kept, docs[lang].alias("__lang"), F.xxhash64(docs[text]).alias("__key"))
-    scored = scored.join(found.withColumnRenamed("text_key", "__found"), F.col("__key") == F.col("__found"))
+    scored = scored.join(found.toDF("__found", "perplexity", "__read"), F.col("__key") == F.col("__found"))
     judged = scored.join(bounds, F.col("__lang").eqNullSafe(F.col("__of")), "left")
-    good = (F.col("n_read") == 0) | F.col("__most").isNull() | (_steady("__usual") <= F.col("__most"))
-    return judged.withColumn("good_quality", good).drop("__lang", "__key", "__found", "__of", "__usual", "__most", "n_read")
+    good = (F.col("__read") == 0) | F.col("__most").isNull() | (_steady("__usual", n_read="__read") <= F.col("__most"))
+    return judged.withColumn("good_quality", good).drop("__lang", "__key", "__found", "__of", "__usual", "__most", "__read")

@@ -38,8 +38,9 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def held_out(doc_id: str) -> Column:
-    """The third of all documents whose labels no toxicity model learns from."""
-    return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
+    """The third of all documents whose labels no toxicity model learns from.
+    A document without an id is none of them."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
 def fertility_rules(spark: SparkSession, source_dir: str) -> DataFrame:

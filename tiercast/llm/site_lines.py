@@ -52,14 +52,14 @@ def site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
     return often.groupBy("site").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_site_lines(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.08, min_pages: int | None = None) -> DataFrame:
+def drop_site_lines(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.08, min_pages: int | None = None, keep_bare_pages: bool = False) -> DataFrame:
     """``docs`` with its sites' boilerplate lines taken out of ``text``.
 
     All rows and columns stay, with ``n_lines_dropped`` added (replacing a
     column of that name).  A null site is a site like any other; a null text
-    stays null with no line dropped, and blank lines are never dropped.  A
-    text of nothing but boilerplate is a copy of a page and no page with
-    boilerplate on it: it stays whole, for a document-level filter to judge.
+    stays null with no line dropped, and blank lines are never dropped.  With
+    ``keep_bare_pages`` a text of nothing but boilerplate stays whole, for a
+    document-level filter to judge.
     """
     listed = stored(site_boilerplate(docs, site, text, ratio, min_pages).toDF("__site", "__listed"))
     lines = F.split(docs[text], "\n")
@@ -68,8 +68,9 @@ def drop_site_lines(docs: DataFrame, site: str = "source", text: str = "text", r
         F.filter("__lines", lambda line: ~F.coalesce(F.array_contains("__listed", _line_key(line)), F.lit(False)))
     )
     joined = joined.withColumn("__stay", stay)
-    whole = ~F.exists("__stay", lambda line: _line_key(line).isNotNull())
-    joined = joined.withColumn("__stay", F.when(whole, F.col("__lines")).otherwise(F.col("__stay")))
+    if keep_bare_pages:
+        bare = ~F.exists("__stay", lambda line: _line_key(line).isNotNull())
+        joined = joined.withColumn("__stay", F.when(bare, F.col("__lines")).otherwise(F.col("__stay")))
     dropped = F.coalesce(F.size("__lines") - F.size("__stay"), F.lit(0))
-    columns = [F.array_join("__stay", "\n").alias(c) if c == text else F.col(c) for c in docs.columns if c != "n_lines_dropped"]
+    columns = [F.array_join("__stay", "\n").alias(c) if c == text else F.col(c) for c in docs.columns if c.lower() != "n_lines_dropped"]
     return joined.select(*columns, F.when(F.col(text).isNull(), 0).otherwise(dropped).cast("long").alias("n_lines_dropped"))

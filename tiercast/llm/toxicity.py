@@ -19,12 +19,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     marks, on ``sample`` of them at most, taken by a hash of the id.
 
     The sample bounds what is sent to the tasks and to the driver; its texts
-    are used whole, copies once.  Labels of null, or without a document, are
+    are used whole, copies once, toxic if one of them is marked so.  Labels of null, or without a document, are
     left out.
     """
     known = labels.select(labels[doc_id].alias("__id"), labels[label].cast("int").alias("__label")).dropna()
     chosen = known.orderBy(F.xxhash64("__id"), "__id").limit(sample)
-    rows = docs.join(F.broadcast(chosen), docs[doc_id] == chosen["__id"]).select(docs[text].alias("text"), "__label").dropna().toArrow()
+    rows = docs.join(F.broadcast(chosen), docs[doc_id] == chosen["__id"]).select(docs[text].alias("text"), "__label").dropna()
+    rows = rows.groupBy("text").agg(F.max("__label").alias("__label")).toArrow()
     texts = dict(zip(rows["text"].to_pylist(), rows["__label"].to_pylist()))
     # In a fixed order, so that equal inputs give equal models.
     ordered = sorted(texts)

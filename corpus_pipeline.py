@@ -19,20 +19,35 @@ from tiercast.llm.site_lines import drop_site_lines
 from tiercast.llm.toxicity import learn_toxicity, with_toxicity
 
 
+# The columns that stages work with.
+KNOWN = ("doc_id", "text", "lang", "source")
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with all other columns under names that no stage uses."""
+    return docs.toDF(*[c if c in KNOWN else f"__column_{i}" for i, c in enumerate(docs.columns)])
+
+
+def _back(result: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from ``result``, which a stage made of them apart."""
+    return result.select(*_apart(docs).columns).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on the labelled ones finds clean."""
     model = learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return with_toxicity(docs, model).where(f"toxicity < {TOXIC}").select(*docs.columns)
+    return _back(with_toxicity(_apart(docs), model).where(f"toxicity < {TOXIC}"), docs)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose perplexity is usual for trusted text in their language."""
-    return judge_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("good_quality").select(*docs.columns)
+    judged = judge_quality(_apart(docs), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return _back(judged.where("good_quality"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that their sources repeat."""
-    return drop_site_lines(docs).select(*docs.columns)
+    return _back(drop_site_lines(_apart(docs)), docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

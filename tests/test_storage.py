@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tiercast import storage
-from tiercast.operators.joins import join_dimension
 from tiercast.streaming.flows import merged_columns
 from tests.helpers import rows
 from tiercast.streaming.sinks import BatchLog, BatchState, KeyedLog
@@ -41,13 +40,6 @@ def test_batch_log_and_state_skip_replays(spark, scratch):
     assert state.before(spark, 0) is None and state.before(spark, 1).count() == 1
 
 
-def test_dimension_join_leaves_the_strategy_to_spark(spark):
-    facts, dim = spark.range(6).toDF("k"), spark.range(3).selectExpr("id k", "id * 2 v")
-    joined = join_dimension(facts, dim, ["k"])
-    assert "strategy=" not in joined._jdf.queryExecution().analyzed().toString()
-    assert sorted(map(tuple, joined.where("v is not null").collect())) == [(0, 0), (1, 2), (2, 4)]
-
-
 def test_merged_columns_keeps_each_order():
     assert merged_columns([["a", "b", "d"], ["a", "c", "d"]]) == ["a", "b", "c", "d"]
     assert merged_columns([[], ["x", "y"]]) == ["x", "y"]

@@ -48,11 +48,6 @@ class QualityViolation(Exception):
         super().__init__(f"{dataset}: quality rules broken: {detail}")
 
 
-def rules_from_dict(rules: dict[str, str], action: str) -> list[Rule]:
-    """Rules given as ``{name: sql_expression}`` sharing one action."""
-    return [Rule(name, expr, action) for name, expr in rules.items()]
-
-
 def flag_column(rule: Rule) -> str:
     return f"__ok_{rule.name}"
 

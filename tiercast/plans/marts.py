@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions import email_is_valid, marked_up, parse_strict_date
-from tiercast.operators.joins import join_dimension
 from tiercast.plans.products import with_product_at
 from tiercast.plans.sales import current_sales
 from tiercast.sources.tables import read_table
@@ -53,7 +52,7 @@ def monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum(marked_up("revenue")).alias("revenue"), F.count("*").alias("n")
     )
     stores = read_table(spark, source_dir, "stores", ["store_id", "region"])
-    placed = join_dimension(with_product_at(daily, changes, ["category"]), stores, on=["store_id"])
+    placed = with_product_at(daily, changes, ["category"]).join(stores, "store_id", "left")
     month = F.trunc("date", "month").alias("month")
     return placed.groupBy(month, "region", F.col("product.category").alias("category")).agg(
         F.sum("revenue").alias("total_revenue"), F.sum("n").alias("n_sales")

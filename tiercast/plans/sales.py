@@ -9,7 +9,7 @@ own, and null revenue is skipped by the sum.  Every delivered row counts.
 All jobs are plain DataFrame plans: the date parse and the mark-up are
 native expressions fused into the scan's code-generated stage, totals use
 partial aggregation before the shuffle on ``date`` (a few thousand groups),
-and dimension joins broadcast the store table only after a size check.
+and Spark picks the strategy of dimension joins by the tables' sizes.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tiercast import storage
 from tiercast.functions import date_problem, marked_up, parse_strict_date, strict_date_sql
-from tiercast.operators.joins import join_dimension
 from tiercast.operators.latest import latest_per_key
 from tiercast.operators.quality import COUNTS_SCHEMA, Rule, keep_passing, observe_rules, observed_counts, with_rule_flags
 from tiercast.plans.common import run_dir, store
@@ -154,7 +153,7 @@ def regional_daily_average(spark: SparkSession, source_dir: str) -> DataFrame:
     sales = read_table(spark, source_dir, "sales_raw", ["store_id", "date", "revenue"])
     stores = read_table(spark, source_dir, "stores", ["store_id", "region"])
     rows = bronze(sales).where(F.col("date").isNotNull())
-    joined = join_dimension(rows, stores, on=["store_id"], how="inner")
+    joined = rows.join(stores, "store_id")
     return joined.groupBy("region", "date").agg(
         F.avg(marked_up("revenue")).alias("avg_revenue"),
         F.count(F.lit(1)).alias("n_sales"),
@@ -166,7 +165,7 @@ def sales_with_store_region(spark: SparkSession, source_dir: str) -> DataFrame:
     the store is unknown)."""
     sales = read_table(spark, source_dir, "sales_raw", ["sale_id", "store_id", "date", "revenue"])
     stores = read_table(spark, source_dir, "stores", ["store_id", "store_code", "store_name", "region", "city"])
-    return join_dimension(sales, stores, on=["store_id"], how="left").select(
+    return sales.join(stores, "store_id", "left").select(
         "sale_id", "store_id", "date", "revenue", "store_code", "store_name", "region", "city"
     )
 

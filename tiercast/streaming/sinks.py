@@ -103,6 +103,7 @@ class BatchState:
 
 
 BATCH = "__batch"
+FOLDERS = 8
 
 
 class KeyedLog:
@@ -110,9 +111,9 @@ class KeyedLog:
 
     A batch appends its new and changed rows, and the newest row of a key
     counts, so writes follow the changes and not the table.  Once the changes
-    since the last full copy outgrow that copy, and ``copy_bytes``, a new one is
-    written: over time copies cost no more than the changes did, and readers
-    meet at most about two rows per key.  Keys may be null.
+    since the last full copy outgrow that copy, and are ``FOLDERS`` batches or
+    ``copy_bytes``, a new one is written: over time copies cost no more than the
+    changes did, and readers meet few rows per key.  Keys may be null.
     """
 
     def __init__(self, root: str, keys: Sequence[str], copy_bytes: int = 64 << 20):
@@ -139,7 +140,8 @@ class KeyedLog:
         if among is not None:
             wanted = among.select(*[F.col(k).alias(f"__wanted_{k}") for k in self.keys]).distinct()
             rows = rows.join(wanted, [F.col(k).eqNullSafe(F.col(f"__wanted_{k}")) for k in self.keys], "left_semi")
-        return latest_per_key(rows, self.keys, [BATCH])
+        # One folder alone has each key once.
+        return rows if len(copies) + len(changes) == 1 else latest_per_key(rows, self.keys, [BATCH])
 
     def before(self, spark: SparkSession, batch_id: int, among: DataFrame) -> DataFrame | None:
         """The rows of the keys in ``among`` as they were before batch
@@ -167,5 +169,6 @@ class KeyedLog:
         self._schema = rows.schema
         self.changes.write(rows, batch_id)
         copies, changes = self._stored(spark, batch_id + 1)
-        if storage.size_of(spark, changes) > max(storage.size_of(spark, copies), self.copy_bytes):
+        size = storage.size_of(spark, changes)
+        if (len(changes) >= FOLDERS or size > self.copy_bytes) and size > storage.size_of(spark, copies):
             self.full.commit(self._newest(spark, batch_id + 1), batch_id)

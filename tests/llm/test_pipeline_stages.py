@@ -5,8 +5,6 @@ import pytest
 
 import corpus_pipeline
 
-
-
 PLAIN = "the river runs past old houses and green fields where people walk in the morning light".split()
 
 

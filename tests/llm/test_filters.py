@@ -69,7 +69,7 @@ def test_words_count_in_every_script(spark, monkeypatch):
     found = {r.doc_id: r for r in judge_quality(docs, labels).collect()}
     assert not found[90].good_quality and sum(found[i].good_quality for i in range(90)) >= 88
     assert found[91].perplexity == found[1].perplexity
-    monkeypatch.setattr(word_model, "FREQUENT", 0)
+    monkeypatch.setattr(word_model, "SHARD_WORDS", 1000)
     joined = {r.doc_id: r.perplexity for r in judge_quality(docs, labels).collect()}
     assert joined == pytest.approx({i: r.perplexity for i, r in found.items()})
 

@@ -200,8 +200,7 @@ def judge_quality(
     keep = list(docs.columns if keep is None else keep)
     trusted = labels.where(labels[label] == 1).select(labels[doc_id].alias("__id")).distinct()
     seen = F.crc32(F.col("__id").cast("string")) % 3 != 1
-    # Ids are small and even; hashing them spares sorting the texts.
-    texts = docs.join(trusted.where(seen).hint("shuffle_hash"), docs[doc_id] == F.col("__id")).select(docs[text].alias("text"))
+    texts = docs.join(trusted.where(seen), docs[doc_id] == F.col("__id")).select(docs[text].alias("text"))
     found = stored(text_perplexity(docs.select(docs[text].alias("text")), stored(texts)))
 
     scores = docs.select(docs[doc_id].alias("__doc"), docs[lang].alias("__of"), F.xxhash64(docs[text]).alias("text_key")).join(found, "text_key")

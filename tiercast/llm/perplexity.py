@@ -137,12 +137,15 @@ def text_perplexity(docs: DataFrame, trusted: DataFrame, text: str = "text") ->
     """``perplexity`` (for each character) and ``n_read``, the number of
     characters, of each distinct text, by its 64-bit hash ``text_key``; a text
     without any has the perplexity 1."""
-    model = docs.sparkSession.sparkContext.broadcast((learn_language(trusted, text), learn_characters(trusted, text)))
+    # In eighths of a bit, and compressed: every executor keeps a copy on its disk.
+    eighths = np.round(-8 * learn_language(trusted, text)).clip(0, 255).astype(np.uint8)
+    tables = eighths, learn_characters(trusted, text)
+    model = docs.sparkSession.sparkContext.broadcast([(pa.compress(t, "zstd", asbytes=True), t.nbytes, t.dtype) for t in tables])
 
     def spelling(texts):
         found, ends = grams(texts)
-        classes, characters = model.value
-        return classes[found] + characters[_codes(texts)], ends
+        classes, characters = (np.frombuffer(pa.decompress(t, size, "zstd"), kind) for t, size, kind in model.value)
+        return characters[_codes(texts)] - classes[found] / np.float32(8), ends
 
     bits = word_bits(docs, trusted, spelling, text)
     perplexity = F.when(F.col("n_read") > 0, F.pow(F.lit(2.0), -F.col("bits") / F.col("n_read"))).otherwise(1.0)

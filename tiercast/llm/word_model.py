@@ -142,7 +142,7 @@ def learn_words(trusted: DataFrame, text: str = "text") -> tuple[DataFrame, Word
     """The stored table of pairs, one block for each shard, and the words' figures."""
     vocabulary, n_words = most_frequent(trusted, text)
     size = len(vocabulary)
-    none = np.zeros(size)
+    none = np.zeros(0)
     model = WordModel(vocabulary, none, none, none, 0.0, none, 8 + n_words // SHARD_WORDS)
     sent = trusted.sparkSession.sparkContext.broadcast(model)
     block = "shard int, size int, pairs binary, counts binary"
@@ -192,6 +192,7 @@ def learn_words(trusted: DataFrame, text: str = "text") -> tuple[DataFrame, Word
     off = _discounts([np.count_nonzero(kinds == i) for i in (1, 2, 3, 4)])[np.minimum(kinds, 3) - 1]
     if size:
         model.own, model.spelt = np.log2((kinds - off) / kinds.sum()), float(np.log2(off.sum() / kinds.sum()))
+    model.total, model.rest, model.own = (c.astype(np.float32) for c in (model.total, model.rest, model.own))
     return pairs.drop("times"), model
 
 

@@ -178,6 +178,11 @@ def _bounds(scores: DataFrame, quantile: float) -> DataFrame:
     return found.select("__of", "__usual", (F.log2("__usual") + above).alias("__most"))
 
 
+# Bytes of trusted ids that are sent to the documents; if there are more, the texts
+# are shuffled to meet them.
+SENT_IDS = 128 << 20
+
+
 def judge_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -203,7 +208,9 @@ def judge_quality(
     keep = list(docs.columns if keep is None else keep)
     trusted = labels.where(labels[label] == 1).select(labels[doc_id].alias("__id")).distinct()
     seen = F.crc32(F.col("__id").cast("string")) % 3 != 1
-    texts = docs.join(trusted.where(seen), docs[doc_id] == F.col("__id")).select(docs[text].alias("text"))
+    ids = stored(trusted.where(seen))
+    size = ids.agg(F.sum(F.length(F.col("__id").cast("string")) + 8)).first()[0] or 0
+    texts = docs.join(F.broadcast(ids) if size <= SENT_IDS else ids, docs[doc_id] == F.col("__id")).select(docs[text].alias("text"))
     found = stored(text_perplexity(docs.select(docs[text].alias("text")), stored(texts)))
 
     scores = docs.select(docs[doc_id].alias("__doc"), docs[lang].alias("__of"), F.xxhash64(docs[text]).alias("text_key")).join(found, "text_key")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.llm.batches import raw, slices, strings
+from tiercast.llm.batches import SLICE_BYTES, raw, slices, strings
 from tiercast.llm.tables import stored
 
 # Words that the model knows, at most.
@@ -213,7 +213,7 @@ def word_bits(docs: DataFrame, trusted: DataFrame, spelling: Callable[[pa.Array]
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES // 2):
                 texts, keys = strings(part.column("text")), part.column("text_key").to_numpy()
                 bits, chars = spelling(texts)
                 word, doc, starts = words(texts)

@@ -1,6 +1,9 @@
 """Near duplicates, boilerplate lines and nearest vectors against brute force."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -28,6 +31,22 @@ def texts():
     return found + found[-3:]
 
 
+def test_fingerprints_take_little_memory():
+    texts = pa.array([" ".join(map(str, range(i, i + 500))) for i in range(400)])
+    tracemalloc.start()
+    found = simhash.fingerprint_texts(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * texts.nbytes
+    assert found[:3].tolist() == [slow_fingerprint(t.as_py()) for t in texts[:3]]
+
+
+def test_fingerprint_of_a_long_text(monkeypatch):
+    monkeypatch.setattr(simhash, "VOTES", 7)
+    text = " ".join(map(str, range(50)))
+    assert simhash.fingerprint_texts(pa.array([text])).tolist() == [slow_fingerprint(text)]
+
+
 @pytest.mark.parametrize("part", [2048, 3])
 def test_groups_match_brute_force(spark, texts, part, monkeypatch):
     monkeypatch.setattr(simhash, "LIST_PART", part)

@@ -2,15 +2,18 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tiercast.llm import word_model
 from tiercast.llm.fertility import COUNTS, apply_rules
 from tiercast.llm.perplexity import judge_quality
+from tiercast.llm.subword_classifier import BUCKETS, SubwordClassifier
 from tiercast.llm.toxicity import learn_toxicity, with_toxicity
 from tiercast.llm.url_lists import judge_captures, validity_intervals
 
@@ -102,6 +105,19 @@ def test_misspelt_insults_are_found(spark):
     assert even.toxicity == pytest.approx(0.5)
 
 
+def test_scoring_toxicity_takes_little_memory():
+    weights = np.random.default_rng(0).normal(0, 1, BUCKETS)
+    model = SubwordClassifier(weights, 0.5)
+    texts = pa.array([" ".join(map(str, range(i * 300, i * 300 + 300))) for i in range(2000)])
+    tracemalloc.start()
+    found = model(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * texts.nbytes
+    assert found[::400] == pytest.approx([model(texts.slice(i, 1))[0] for i in range(0, 2000, 400)])
+    assert len(model(texts.slice(0, 0))) == 0
+
+
 def test_lists_apply_as_they_stood(spark):
     changes = [("Bad.example", 1, True), ("bad.example/", 5, False), ("ok.example/ads", 3, True), ("ok.example/ads", 3, False), (None, 1, True), ("x", None, True)]
     changes = spark.createDataFrame(changes, "entry string, at int, listed boolean").selectExpr("entry", "timestamp_seconds(at) changed_at", "listed")

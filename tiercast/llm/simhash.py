@@ -10,7 +10,7 @@ bits in which they differ.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ from tiercast.llm.components import connected_components
 
 # Lists longer than this are split, and each two parts compared in a task.
 LIST_PART = 2048
+# The bits of this many shingles are laid out at once, a byte each.
+VOTES = 1 << 14
 
 
 def fingerprint_texts(texts: pa.Array, shingle: int = 3, seed: int = 42) -> np.ndarray:
@@ -33,20 +35,16 @@ def fingerprint_texts(texts: pa.Array, shingle: int = 3, seed: int = 42) -> np.n
     Every run of ``shingle`` words votes with the bits of its XXH64; a text
     with fewer words has one run of all of them, one without words gives zero.
     """
-    hashes, counts = [], []
-    for text in texts.cast(pa.binary()).to_pylist():
-        words = text.lower().split()
-        runs = zip(*(words[i:] for i in range(shingle))) if len(words) >= shingle else [words] if words else []
-        own = [xxh64_intdigest(b" ".join(run), seed) for run in runs]
-        hashes += own
-        counts.append(len(own))
-    prints, counts = np.zeros(len(counts), ">u8"), np.array(counts, np.int64)
-    if hashes:
-        bits = np.unpackbits(np.array(hashes, ">u8").view(np.uint8)).reshape(-1, 64)
-        some = np.flatnonzero(counts)
-        starts = (np.cumsum(counts) - counts)[some]
-        votes = np.add.reduceat(bits, starts, axis=0, dtype=np.int64)
-        prints[some] = np.packbits(2 * votes > counts[some, None], axis=1).view(">u8")[:, 0]
+    prints = np.zeros(len(texts), ">u8")
+    for i, text in enumerate(texts.cast(pa.binary())):
+        words = text.as_py().lower().split()
+        runs = zip(*(islice(words, k, None) for k in range(shingle))) if len(words) >= shingle else [words] if words else []
+        hashes = np.fromiter((xxh64_intdigest(b" ".join(run), seed) for run in runs), ">u8")
+        votes = np.zeros(64, np.int64)
+        for start in range(0, len(hashes), VOTES):
+            bits = np.unpackbits(hashes[start : start + VOTES].view(np.uint8)).reshape(-1, 64)
+            votes += bits.sum(axis=0, dtype=np.int64)
+        prints[i] = np.packbits(2 * votes > len(hashes)).view(">u8")[0]
     return prints.astype(np.uint64)
 
 

@@ -57,7 +57,12 @@ class SubwordClassifier:
     bias: float
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
-        """The probability of class 1 for each text."""
+        """The probability of class 1 for each text, a few texts at a time:
+        the n-grams of their words take up to 200 times their bytes."""
+        parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 1 << 19)
+        return np.concatenate([np.zeros(0), *(self._score(part.column("text")) for part in parts)])
+
+    def _score(self, texts: pa.Array) -> np.ndarray:
         words, first = words_in(texts)
         owner, bucket = ngrams(words.dictionary)
         known = len(words.dictionary)

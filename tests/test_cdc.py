@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tiercast import storage
 from tiercast.operators import cdc
+from tiercast.streaming.cdc import read_spliced, splice_handler
 from tests.helpers import rows
 
 SPEC = cdc.ChangeSpec(
@@ -183,3 +185,17 @@ def test_history_invariants_random_feed(spark, seed):
     for hist in (cdc.scd2_spliced(df, SPEC), cdc.scd2_in_arrival_order(df, SPEC)):
         assert history_violations(hist, ["product_id"]).count() == 0
     assert twin_differences(cdc.scd1(df, SPEC), cdc.scd2_spliced(df, SPEC), ["product_id"]).count() == 0
+
+
+def test_a_late_change_rewrites_no_stored_rows(spark, scratch):
+    columns = "change_id long, product_id long, at int, op string, load_no int, filler string"
+    spec = cdc.ChangeSpec(("product_id",), ("at", "change_id"), "op = 'delete'", ("at",), "load_no", ("change_id",))
+    first = spark.range(4000).selectExpr("id change_id", "id % 4 product_id", "int(id * 2) at", "if(id % 9 = 0, 'delete', 'update') op", "1 load_no", "uuid() filler").persist()
+    late = spark.createDataFrame([(9000, 1, 11, "update", 2, "late"), (9001, 2, 5, "delete", 2, None), (2, 2, 4, "update", 2, "a copy")], columns)
+    apply, sizes = splice_handler(spec, scratch), []
+    for number, batch in enumerate((first, late)):
+        apply(batch, number)
+        apply(batch, number)
+        sizes.append(storage.size_of(spark, [scratch]))
+    assert sizes[1] < 1.5 * sizes[0]
+    assert rows(read_spliced(spark, scratch, spec)) == rows(cdc.scd2_spliced(first.unionByName(late), spec))

@@ -232,7 +232,7 @@ def product_history_spliced_stream(spark, landing_dir, schema, target_dir, check
         checkpoint_dir,
         cdc_stream.splice_handler(PRODUCTS, target_dir),
     )
-    return cdc_stream.read_spliced(spark, target_dir)
+    return cdc_stream.read_spliced(spark, target_dir, PRODUCTS)
 
 
 def microbatch_merge(

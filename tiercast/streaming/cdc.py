@@ -11,20 +11,21 @@ Layout below a target folder:
 * type 2 (drop policy): ``closed/`` (append-only log of closed versions) and
   ``state/`` (per key: greatest sequence, deletes included, and the open
   version)
-* type 2 (splice): ``changes/`` (log of applicable changes) and
-  ``history/`` (all versions; only touched keys are re-windowed)
+* type 2 (splice): ``changes/`` (log of applicable changes, each stored once) and
+  ``ends/`` (where the version of each change ends; only touched keys are re-windowed)
 * unconditional merge: ``state/`` (one row per key)
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.operators import cdc
-from tiercast.streaming.sinks import BatchLog, BatchState, KeyedLog
+from tiercast.streaming.sinks import BatchLog, KeyedLog
 
 
 def _set_aside(batch: DataFrame, spec: cdc.ChangeSpec, target_dir: str, batch_id: int) -> None:
@@ -98,25 +99,50 @@ def read_scd2(spark: SparkSession, target_dir: str, spec: cdc.ChangeSpec) -> Dat
     return closed.unionByName(open_rows)
 
 
+def _ends(spec: cdc.ChangeSpec, target_dir: str, columns: Sequence[str]) -> KeyedLog:
+    return KeyedLog(f"{target_dir}/ends", spec.identity or columns)
+
+
 def splice_handler(spec: cdc.ChangeSpec, target_dir: str):
+    """Type 2 (splice policy) per batch.
+
+    A late change moves the end of the version before it.  Versions of the
+    batch's keys are windowed again from what places them in time alone, so
+    whole rows are written once and not shuffled with every batch.
+    """
     log = BatchLog(f"{target_dir}/changes")
-    history = BatchState(f"{target_dir}/history")
+    placed = replace(spec, delete_when=cdc.DELETED, except_columns=())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if history.done(spark, batch_id):
+        ends = _ends(spec, target_dir, batch.columns)
+        if ends.done(spark, batch_id):
             return
         _set_aside(batch, spec, target_dir, batch_id)
-        logged = log.read(spark, before=batch_id)
-        new_history, to_log = cdc.scd2_splice_batch(history.before(spark, batch_id), logged, batch, spec)
-        log.write(to_log, batch_id)
-        history.commit(new_history, batch_id)
+        log.write(cdc.applicable_changes(batch, spec), batch_id)
+        names = dict.fromkeys([*ends.keys, *spec.keys, *spec.sequence, *([spec.arrival] if spec.arrival else [])])
+
+        def places(changes: DataFrame | None) -> DataFrame | None:
+            return None if changes is None else changes.select(*names, spec.is_delete().alias(cdc.DELETED))
+
+        logged = places(log.read(spark, batch.schema, before=batch_id)) if batch_id else None
+        versions, _ = cdc.scd2_splice_batch(None, logged, places(log.read_batch(spark, batch_id)), placed)
+        ends.commit(versions.select(*ends.keys, cdc.END), batch_id)
 
     return apply
 
 
-def read_spliced(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    return BatchState(f"{target_dir}/history").current(spark)
+def read_spliced(spark: SparkSession, target_dir: str, spec: cdc.ChangeSpec) -> DataFrame | None:
+    """All versions: the logged changes, each with the end of its version."""
+    changes = BatchLog(f"{target_dir}/changes").read(spark)
+    if changes is None:
+        return None
+    ends = _ends(spec, target_dir, changes.columns)
+    opened = cdc.collapse_copies(changes, spec).where(~spec.is_delete())
+    stored = ends.current(spark).select(*[F.col(k).alias(f"__of_{k}") for k in ends.keys], cdc.END)
+    found = opened.join(stored, [F.col(k).eqNullSafe(F.col(f"__of_{k}")) for k in ends.keys])
+    kept = [c for c in changes.columns if c not in spec.except_columns]
+    return found.select(*kept, F.col(spec.bound()).alias(cdc.START), cdc.END, F.col(cdc.END).isNull().alias(cdc.CURRENT))
 
 
 def merge_handler(keys: Sequence[str], order_by: Sequence[str], target_dir: str, load: str, skip_null_keys: bool = True):

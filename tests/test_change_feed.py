@@ -5,6 +5,7 @@ import os
 import duckdb
 import pytest
 
+from tiercast.operators import changes
 from tiercast.plans import change_feed, sales
 from tiercast.plans.reference_sql import load
 from tiercast.sources.tables import read_table
@@ -38,6 +39,13 @@ def test_changes_and_totals(spark, scratch, files):
     assert rows(change_feed.read_daily_totals(spark, f"{scratch}/t")) == totals
 
 
+def test_rows_are_shuffled_once(spark):
+    df = spark.createDataFrame(LOADS, SCHEMA)
+    for stored in (None, df.where("load_no = 1 and ingested_at = 1")):
+        made = changes.row_changes(stored, df, ["sale_id"], "load_no", ["ingested_at"])
+        assert made._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_feed_and_totals_over_the_sales_table(spark, scratch, data_dir):
     source = os.path.join(data_dir, "sf0.001")
     raw = read_table(spark, source, "sales_raw")

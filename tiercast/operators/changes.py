@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tiercast.operators.latest import latest_per_key
 
 CHANGE, LOAD = "change_type", "change_load"
+# Marks the images that the table holds once all changes of their batch are made.
+STAYS = "__stays"
 # Sums are kept as decimals, so that taking a value out leaves no rounding behind.
 EXACT = "decimal(38,10)"
 
@@ -27,31 +29,30 @@ def row_changes(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str],
     the greatest row by ``order_by`` counts, and loads apply in the order of the
     column ``load``.  Rows of a load that a stored row comes from, or an earlier
     one, have been applied before and change nothing.  Columns: ``change_load``,
-    ``change_type``, and those of ``batch``.
+    ``change_type``, ``__stays`` and those of ``batch``.  Rows are shuffled once, by key.
     """
     columns = batch.columns
-    versions = latest_per_key(batch, [*keys, load], order_by).withColumn("__new", F.lit(True))
+    versions = batch.withColumn("__new", F.lit(True))
     if stored is not None:
         versions = versions.unionByName(stored.select(*columns).withColumn("__new", F.lit(False)))
+    versions = latest_per_key(versions.repartition(*keys), [*keys, load, "__new"], order_by)
     by_key = Window.partitionBy(*keys)
     applied = F.max(F.when(~F.col("__new"), F.col(load))).over(by_key)
     versions = versions.withColumn("__applied", applied).where(~F.col("__new") | F.col("__applied").isNull() | (F.col(load) > F.col("__applied")))
     row = F.struct(*columns)
-    versions = versions.select("__new", F.col(load).alias(LOAD), row.alias("__row"), F.lag(row).over(by_key.orderBy(load)).alias("__old"))
+    versions = versions.select("__new", F.col(load).alias(LOAD), row.alias("__row"), F.lag(row).over(by_key.orderBy(load)).alias("__old"), F.lead(load).over(by_key.orderBy(load)).isNull().alias("__last"))
 
-    def image(kind: str, column: str) -> Column:
-        return F.struct(F.lit(kind).alias(CHANGE), F.col(column).alias("image"))
+    def image(kind: str, column: str, stays: Column = F.col("__last")) -> Column:
+        return F.struct(F.lit(kind).alias(CHANGE), stays.alias(STAYS), F.col(column).alias("image"))
 
     images = F.when(F.col("__old").isNull(), F.array(image("insert", "__row")))
-    images = images.otherwise(F.array(image("update_preimage", "__old"), image("update_postimage", "__row")))
-    return versions.where("__new").select(LOAD, F.explode(images).alias("c")).select(LOAD, f"c.{CHANGE}", "c.image.*")
+    images = images.otherwise(F.array(image("update_preimage", "__old", F.lit(False)), image("update_postimage", "__row")))
+    return versions.where("__new").select(LOAD, F.explode(images).alias("c")).select(LOAD, f"c.{CHANGE}", f"c.{STAYS}", "c.image.*")
 
 
-def newest_images(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that the table holds, after ``changes``, for the keys in them."""
-    after = changes.where(F.col(CHANGE) != "update_preimage")
-    columns = [c for c in changes.columns if c not in (CHANGE, LOAD)]
-    return latest_per_key(after, keys, [LOAD], columns=columns)
+def newest_images(changes: DataFrame) -> DataFrame:
+    """The rows that the table holds, after one batch of ``changes``, for the keys in them."""
+    return changes.where(STAYS).drop(CHANGE, LOAD, STAYS)
 
 
 def adjusted_totals(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

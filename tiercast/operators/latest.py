@@ -33,5 +33,10 @@ def latest_per_key(
     """
     columns = list(columns or df.columns)
     order = F.struct(*_cols(order_by))
-    winner = F.max_by(F.struct(*[F.col(c) for c in columns]), order)
-    return df.groupBy(*keys).agg(winner.alias("__row")).select("__row.*").select(*columns)
+    # Keys come from the grouping, so the result is known to be partitioned by them.
+    rest = [c for c in columns if c not in keys]
+    if not rest:
+        return df.select(*keys).distinct().select(*columns)
+    winner = F.max_by(F.struct(*[F.col(c) for c in rest]), order)
+    newest = df.groupBy(*keys).agg(winner.alias("__row"))
+    return newest.select(*[k for k in keys if k in columns], "__row.*").select(*columns)

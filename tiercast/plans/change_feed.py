@@ -24,7 +24,7 @@ def apply_loads(batch: DataFrame, batch_id: int, feed: BatchLog, current: KeyedL
         feed.write(changes.row_changes(current.before(s, batch_id, batch), batch, SALE, "load_no", ["ingested_at"]), batch_id)
     made = feed.read_batch(s, batch_id)
     if not current.done(s, batch_id):
-        current.commit(changes.newest_images(made, SALE), batch_id)
+        current.commit(changes.newest_images(made), batch_id)
     return made
 
 
@@ -50,7 +50,7 @@ def record_sales_changes(
             totals.commit(changes.adjusted_totals(totals.before(s, batch_id, dated), dated, DAY, "revenue"), batch_id)
 
     run_batches(stream_landing(spark, landing_dir, schema, files_per_trigger), "sales_changes", checkpoint_dir, apply)
-    return feed.read(spark)
+    return feed.read(spark).drop(changes.STAYS)
 
 
 def read_daily_totals(spark: SparkSession, target_dir: str) -> DataFrame:

@@ -60,6 +60,13 @@ def test_a_keyed_log_writes_changes_only(spark, scratch):
     assert rows(log.current(spark).where("length(v) < 6")) == rows(changes)
 
 
+def test_a_keyed_log_does_not_copy_its_only_folder(spark, scratch):
+    log = KeyedLog(f"{scratch}/t", ["k"], copy_bytes=0)
+    log.commit(spark.range(100).selectExpr("id k", "1 v"), 0)
+    assert storage.list_children(spark, log.full.root) == []
+    assert log.current(spark).count() == 100
+
+
 def test_a_keyed_log_copies_itself_when_changes_outgrow_the_last_copy(spark, scratch):
     log, newest = KeyedLog(f"{scratch}/t", ["k"], copy_bytes=0), {}
     for batch in range(8):

@@ -26,10 +26,13 @@ def changed_days(made: DataFrame) -> DataFrame:
     """The store days in which a sale came, left, or changed its customer or
     revenue, and the last load that did so.  Days are valid date strings."""
     dated = made.where(F.col("store_id").isNotNull() & parse_strict_date("date").isNotNull())
+    # An insert always changes its day; only replaced sales are compared.
+    came, replaced = (dated.where(F.col(CHANGE) == "insert"), dated.where(F.col(CHANGE) != "insert"))
     image, before = F.struct("customer_id", "revenue"), F.col(CHANGE) == "update_preimage"
     sides = [F.max(F.when(before, image)).alias("old"), F.max(F.when(~before, image)).alias("new")]
-    by_sale = dated.groupBy(LOAD, *STORE_DAY, *SALE).agg(*sides)
-    return by_sale.where(~F.col("old").eqNullSafe(F.col("new"))).groupBy(*STORE_DAY).agg(F.max(LOAD).alias("changed_load"))
+    differ = replaced.groupBy(LOAD, *STORE_DAY, *SALE).agg(*sides).where(~F.col("old").eqNullSafe(F.col("new")))
+    days = came.select(LOAD, *STORE_DAY).union(differ.select(LOAD, *STORE_DAY))
+    return days.groupBy(*STORE_DAY).agg(F.max(LOAD).alias("changed_load"))
 
 
 def day_figures(rows: DataFrame) -> DataFrame:

@@ -169,6 +169,8 @@ class KeyedLog:
         self._schema = rows.schema
         self.changes.write(rows, batch_id)
         copies, changes = self._stored(spark, batch_id + 1)
+        if len(copies) + len(changes) == 1:
+            return  # One folder alone is as good as a copy.
         size = storage.size_of(spark, changes)
         if (len(changes) >= FOLDERS or size > self.copy_bytes) and size > storage.size_of(spark, copies):
             self.full.commit(self._newest(spark, batch_id + 1), batch_id)

@@ -91,6 +91,18 @@ def test_rare_languages_keep_their_clean_texts(spark):
     assert found[400] and not found[401]
 
 
+def test_learning_quality_takes_little_memory_on_the_driver(spark):
+    pick = np.random.default_rng(3)
+    docs = spark.createDataFrame([(i, sentence(pick), "en") for i in range(60)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(60)], "doc_id long, quality int")
+    tracemalloc.start()
+    judged = judge_quality(docs, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 << 20
+    assert judged.where("good_quality").count() >= 58
+
+
 def test_misspelt_insults_are_found(spark):
     pick = np.random.default_rng(0)
     # Made-up insults; the last spelling is in no training text.

@@ -69,7 +69,8 @@ def count_grams(texts: DataFrame, text: str = "text") -> DataFrame:
 
 
 def learn_language(trusted: DataFrame, text: str = "text") -> np.ndarray:
-    """Log2 probabilities of all n-grams, given their first characters.
+    """How unlikely all n-grams are, given their first characters, in eighths of
+    a bit.
 
     Every text of ``trusted`` counts in full, null ones as empty.  Without any
     text all characters are equally likely.
@@ -96,22 +97,35 @@ def learn_language(trusted: DataFrame, text: str = "text") -> np.ndarray:
     counts = counts.withColumn("off", F.least(off, F.col("n").cast("double")))
     contexts = counts.groupBy("size", "context").agg(F.sum("n").alias("all"), F.sum("off").alias("all_off"))
     # At most 64 + 64 ** 2 + ... rows, whatever the corpus holds.
-    parts = counts.join(contexts, ["size", "context"]).select("size", "gram", ((F.col("n") - F.col("off")) / F.col("all")).alias("own"), (F.col("all_off") / F.col("all")).alias("rest")).toArrow()
-    return _probabilities(*(parts[c].to_numpy() for c in ("size", "gram", "own", "rest")))
+    parts = counts.join(contexts, ["size", "context"]).select(
+        "size", "gram", ((F.col("n") - F.col("off")) / F.col("all")).cast("float").alias("own"), (F.col("all_off") / F.col("all")).cast("float").alias("rest")
+    ).toArrow()
+    return _surprise(*(parts[c].to_numpy() for c in ("size", "gram", "own", "rest")))
 
 
-def _probabilities(size: np.ndarray, gram: np.ndarray, own: np.ndarray, rest: np.ndarray) -> np.ndarray:
-    """Each size's own share, and the rest spread as the shorter n-grams are."""
+def _likely(gram: np.ndarray, own: np.ndarray, rest: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Each n-gram's own share, and the rest spread as the shorter n-grams are."""
+    share, left = np.zeros(len(shorter), np.float32), np.ones(len(shorter) >> BITS, np.float32)
+    share[gram] = own
+    left[gram >> BITS] = rest
+    share += np.repeat(left, 1 << BITS) * shorter
+    return share
+
+
+def _surprise(size: np.ndarray, gram: np.ndarray, own: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Eighths of a bit for each of the longest n-grams, a byte each.  They are
+    worked out by first character: all their probabilities at once, with what
+    it takes to get them, would fill some hundred megabytes."""
     likely = np.full(1, 1 / (1 << BITS), np.float32)
-    for n in range(1, ORDER + 1):
+    for n in range(1, ORDER):
         at = size == n
-        share, left = np.zeros(1 << BITS * n, np.float32), np.ones(1 << BITS * (n - 1), np.float32)
-        share[gram[at]] = own[at]
-        left[gram[at] >> BITS] = rest[at]
-        shorter = np.broadcast_to(likely, 1 << BITS) if n == 1 else np.tile(likely, 1 << BITS)
-        share += np.repeat(left, 1 << BITS) * shorter
-        likely = share
-    return np.log2(likely)
+        likely = _likely(gram[at], own[at], rest[at], np.tile(likely, 1 << BITS))
+    found = np.zeros((1 << BITS, len(likely)), np.uint8)
+    for first in range(1 << BITS):
+        at = np.flatnonzero((size == ORDER) & (gram >> BITS * (ORDER - 1) == first))
+        share = _likely(gram[at] & (len(likely) - 1), own[at], rest[at], likely)
+        found[first] = np.round(-8 * np.log2(share)).clip(0, 255)
+    return found.ravel()
 
 
 def _codes(texts: pa.Array) -> np.ndarray:
@@ -130,16 +144,16 @@ def learn_characters(trusted: DataFrame, text: str = "text") -> np.ndarray:
     found = trusted.select(text).mapInArrow(count, "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
     n = np.ones(len(_CLASS))
     n[found["code"].to_numpy()] += found["n"].to_numpy()
-    return np.log2(n / np.bincount(_CLASS, n)[_CLASS]).astype(np.float32)
+    n /= np.bincount(_CLASS, n)[_CLASS]
+    return np.log2(n).astype(np.float32)
 
 
 def text_perplexity(docs: DataFrame, trusted: DataFrame, text: str = "text") -> DataFrame:
     """``perplexity`` (for each character) and ``n_read``, the number of
     characters, of each distinct text, by its 64-bit hash ``text_key``; a text
     without any has the perplexity 1."""
-    # In eighths of a bit, and compressed: every executor keeps a copy on its disk.
-    eighths = np.round(-8 * learn_language(trusted, text)).clip(0, 255).astype(np.uint8)
-    tables = eighths, learn_characters(trusted, text)
+    tables = learn_language(trusted, text), learn_characters(trusted, text)
+    # Compressed: every executor keeps a copy on its disk.
     model = docs.sparkSession.sparkContext.broadcast([(pa.compress(t, "zstd", asbytes=True), t.nbytes, t.dtype) for t in tables])
 
     def spelling(texts):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tiercast.llm.batches import with_text_columns
+from tiercast.llm.batches import strings, with_text_columns
 from tiercast.llm.subword_classifier import SubwordClassifier, train
 
 
@@ -26,10 +26,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     chosen = known.orderBy(F.xxhash64("__id"), "__id").limit(sample)
     rows = docs.join(F.broadcast(chosen), docs[doc_id] == chosen["__id"]).select(docs[text].alias("text"), "__label").dropna()
     rows = rows.groupBy("text").agg(F.max("__label").alias("__label")).toArrow()
-    texts = dict(zip(rows["text"].to_pylist(), rows["__label"].to_pylist()))
     # In a fixed order, so that equal inputs give equal models.
-    ordered = sorted(texts)
-    return train(pa.array(ordered, pa.string()), np.array([texts[t] for t in ordered], np.int64))
+    rows = rows.sort_by("text").combine_chunks()
+    model = train(strings(rows["text"].combine_chunks()), rows["__label"].to_numpy().astype(np.int64))
+    # Arrow would keep the memory of the texts for the rest of the session.
+    del rows
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: SubwordClassifier, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
